@@ -54,7 +54,7 @@ def strict_double(c: Column | str) -> tuple[Column, Column]:
 def strict_date(c: Column | str) -> tuple[Column, Column]:
     """Calendar date from exactly ``YYYY-MM-DD``; impossible days are bad."""
     raw = _text(c)
-    value = F.when(raw.rlike(DATE_PATTERN), F.try_to_date(raw, F.lit("yyyy-MM-dd")))
+    value = F.when(raw.rlike(DATE_PATTERN), F.try_to_date(raw, "yyyy-MM-dd"))
     return value, value.isNull()
 
 
@@ -89,6 +89,6 @@ def strict_utc_timestamp(c: Column | str) -> tuple[Column, Column]:
     )
     # Seconds of 60 would roll over into the next minute, so they are rejected here.
     valid = matches & (part(6).cast("int") < 60) & offset_ok & wall_clock.isNotNull()
-    value = F.when(valid, F.timestampadd("MINUTE", -offset_minutes, wall_clock))
+    value = F.when(valid, F.timestamp_add("MINUTE", -offset_minutes, wall_clock))
     bad = (raw != "") & ~F.coalesce(valid, F.lit(False))
     return value, bad
