@@ -80,16 +80,30 @@ def read_published(spark: SparkSession, root: str, version: str | None = None) -
     return spark.read.parquet(f"{root.rstrip('/')}/{chosen}")
 
 
-def publish(df: DataFrame, root: str, table: str | None = None) -> int:
+def version_name(sequence: int) -> str:
+    """Name of the version with a given sequence number (a batch id, for example)."""
+    return f"{VERSION_PREFIX}{sequence:020d}"
+
+
+def publish(
+    df: DataFrame, root: str, table: str | None = None, version: str | None = None
+) -> int:
     """Write ``df`` as a new version of the table at ``root``; return the rows written.
 
     The row count is observed on the write itself, so the data is produced
     once.  If the write fails, the version folder this call created is removed
-    and the error is raised; the previous version stays current.
+    and the error is raised; the previous version stays current.  ``version``
+    names the version explicitly (see ``version_name``); by default it is the
+    current time, so later publishes sort later.  Versions are listed by name,
+    and a retried version gets a suffix that sorts right after its name.
     """
     spark = df.sparkSession
-    version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = version or version_name(time.time_ns())
     location = f"{root.rstrip('/')}/{version}"
+    fs, path = _path(spark, location)
+    if fs.exists(path):
+        # An unfinished attempt of an earlier run holds this name: write beside it.
+        location = f"{location}-{uuid.uuid4().hex[:8]}"
     observation = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     try:

@@ -28,12 +28,15 @@ from dailygrid.operators import (
     zero_fill,
 )
 from dailygrid.plans import checks, feed_profiles, summaries
+from dailygrid.plans.incremental import apply_batches
+from dailygrid.plans.incremental import ingestion_day_replay as replay_ingestion_days
 from dailygrid.plans.jobs import report_job, rows_written_per_period, sql_report_job
 from dailygrid.plans.publish import published_versions, read_published, stamp
 from dailygrid.plans.report import (
     CALENDAR_DAYS_SQL,
     DAILY_QUANTITY_TOTALS_SQL,
     DAILY_REVENUE_REPORT_SQL,
+    LATEST_VERSIONS_SQL,
     daily_quantities,
     daily_revenue,
     in_period_latest_sales,
@@ -43,6 +46,12 @@ from dailygrid.plans.report_sql import daily_revenue_sql
 from dailygrid.schemas import DEFAULT_END, DEFAULT_START, SALES_COLUMNS
 from dailygrid.sources.tables import read_periods, read_products, read_sales, table_path
 from dailygrid.storage import run_folder
+from dailygrid.streaming.totals import (
+    sales_file_stream,
+    stream_daily_totals,
+    streamed_report,
+    streamed_totals,
+)
 
 BUILD_TIME = datetime(2025, 2, 10, 6, 0, 0)
 # The first build of a full refresh sees the feed as it stood at the end of January.
@@ -346,3 +355,59 @@ LEFT JOIN before b ON b.sku_id = c.sku_id AND b.orderdate_utc = c.date_id
 LEFT JOIN after a ON a.sku_id = c.sku_id AND a.orderdate_utc = c.date_id
 WHERE COALESCE(b.sales, 0) <> COALESCE(a.sales, 0)
 """
+
+
+# Incremental and streaming jobs.
+
+
+def latest_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feed into a latest-version table one ingestion day at a time."""
+    return apply_batches(spark, sales_of(spark, tables_dir), run_folder(spark, "latest_sales"))
+
+
+def ingestion_day_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replay_ingestion_days(sales_of(spark, tables_dir))
+
+
+def streaming_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored feed file through the incremental totals and read the result."""
+    _use_utc(spark)
+    stream = sales_file_stream(spark, tables_dir, file_glob="sales_feed.parquet")
+    root = stream_daily_totals(stream, run_folder(spark, "stream_totals"))
+    return streamed_totals(spark, root)
+
+
+def streaming_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored feed file through the incremental report against the products."""
+    products = products_of(spark, tables_dir)
+    stream = sales_file_stream(spark, tables_dir, file_glob="sales_feed.parquet")
+    root = stream_daily_totals(stream, run_folder(spark, "stream_report"), products=products)
+    return streamed_report(spark, root)
+
+
+LATEST_SALES_UPSERT_SQL = LATEST_VERSIONS_SQL
+
+INGESTION_DAY_REPLAY_SQL = """
+WITH ranked AS (
+    SELECT sku_id, order_id, orderdate_utc, CAST(insert_timestamp_utc AS DATE) AS ingest_day,
+           -- NULL ranks lowest in both parts of the latest-version order.
+           [COALESCE(epoch_us(insert_timestamp_utc), -9223372036854775807),
+            COALESCE(sales, -9223372036854775807)] AS rank_key
+    FROM sales_feed),
+per_batch AS (
+    SELECT sku_id, order_id, orderdate_utc, ingest_day, COUNT(*) AS n, MAX(rank_key) AS best
+    FROM ranked GROUP BY ALL),
+judged AS (
+    SELECT *, MAX(best) OVER (
+        PARTITION BY sku_id, order_id, orderdate_utc ORDER BY ingest_day ASC NULLS LAST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS state
+    FROM per_batch)
+SELECT ingest_day, CAST(SUM(n) AS BIGINT) AS rows,
+       COUNT(*) FILTER (WHERE state IS NULL) AS new_keys,
+       COUNT(*) FILTER (WHERE state IS NOT NULL AND best > state) AS replaced_keys,
+       COUNT(*) FILTER (WHERE state IS NOT NULL AND best <= state) AS kept_keys
+FROM judged GROUP BY ingest_day
+"""
+
+STREAMING_DAILY_TOTALS_SQL = DAILY_QUANTITY_TOTALS_SQL
+STREAMING_REVENUE_REPORT_SQL = DAILY_REVENUE_REPORT_SQL
