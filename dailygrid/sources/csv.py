@@ -68,18 +68,38 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def list_files(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str]]:
+    """(path, name) of every visible file under ``paths``, as Spark's file index lists them.
+
+    Listed with Hadoop's ``FileSystem`` (as Spark's own file index does), so that
+    empty files, which file sources skip, are listed too.  A missing path
+    raises ``FileNotFoundError``.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for location in paths:
+        path = jvm.org.apache.hadoop.fs.Path(location)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            raise FileNotFoundError(f"{location}: no such file or folder")
+        statuses = fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]
+        for status in statuses:
+            name = status.getPath().getName()
+            if status.isFile() and not name.startswith((".", "_")):
+                found.append((fs.makeQualified(status.getPath()).toString(), name))
+    return sorted(found)
+
+
 def csv_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per file: ``file_path``, ``source_file`` (its name) and ``header`` (column names).
 
-    ``header`` is NULL for an empty file.  Listing uses the binary-file source
-    without reading contents; the first line comes from the text source, where
-    the split starting at byte 0 of a file holds its header as its first row.
+    ``header`` is NULL for an empty file.  The first line comes from the text
+    source, where the split starting at byte 0 of a file holds its header as
+    its first row.
     """
     paths = _as_list(paths)
-    files = spark.read.format("binaryFile").load(paths).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("source_file"),
-    )
+    files = spark.createDataFrame(list_files(spark, paths), "file_path string, source_file string")
     lines = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -168,13 +188,8 @@ def read_csv_by_header(
     raises ``FileNotFoundError``; a file without some required column raises
     ``ValueError`` naming the file and every missing column.
     """
-    try:
-        headers = csv_headers(spark, paths)
-        _raise_missing(headers, required)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error):
-            raise FileNotFoundError(str(error)) from None
-        raise
+    headers = csv_headers(spark, paths)
+    _raise_missing(headers, required)
     return _read_layouts(spark, headers, required)
 
 
