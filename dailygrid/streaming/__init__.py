@@ -1,0 +1,18 @@
+"""Structured Streaming jobs: incremental totals and report, and CSV drop verdicts."""
+
+from dailygrid.streaming.intake import stream_drop_verdicts, streamed_verdicts
+from dailygrid.streaming.totals import (
+    sales_file_stream,
+    stream_daily_totals,
+    streamed_report,
+    streamed_totals,
+)
+
+__all__ = [
+    "sales_file_stream",
+    "stream_daily_totals",
+    "stream_drop_verdicts",
+    "streamed_report",
+    "streamed_totals",
+    "streamed_verdicts",
+]

@@ -18,7 +18,9 @@ from dailygrid.plans.publish import publish, published_versions, read_published,
 from dailygrid.sources.csv import file_verdicts
 
 
-def stream_drop_verdicts(spark: SparkSession, folder: str, kind: str, root: str, files_per_batch: int = 10) -> str:
+def stream_drop_verdicts(
+    spark: SparkSession, folder: str, kind: str, root: str, files_per_batch: int = 10
+) -> str:
     """Judge every file landing in ``folder`` (all of one kind); results under ``root``."""
     verdicts_root, quarantine_root = f"{root}/verdicts", f"{root}/quarantine"
     landed = (
@@ -35,10 +37,11 @@ def stream_drop_verdicts(spark: SparkSession, folder: str, kind: str, root: str,
         paths = sorted(r["file_path"] for r in batch.distinct().collect())
         if not paths:
             return
-        verdicts = file_verdicts(spark, paths, kind)
-        publish(verdicts, verdicts_root, version=name)
-        rejected = [r["source_file"] for r in read_published(spark, verdicts_root, None).where(~F.col("accepted")).collect()]
-        bad_paths = [p for p in paths if p.rsplit("/", 1)[-1] in set(rejected)]
+        publish(file_verdicts(spark, paths, kind), verdicts_root, version=name)
+        # The version just published holds this batch's verdicts, one row per file.
+        judged = read_published(spark, verdicts_root).where(~F.col("accepted"))
+        rejected = {r["source_file"] for r in judged.select("source_file").collect()}
+        bad_paths = [p for p in paths if p.rsplit("/", 1)[-1] in rejected]
         if bad_paths:
             publish(drop_errors(spark, {kind: bad_paths}), quarantine_root, version=name)
 

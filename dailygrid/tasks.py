@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from dailygrid.operators import (
     calendar,
-    daily_totals,
     grid_lookup,
     ingested_before,
     priced_measure,
