@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailygrid.operators.versions import latest_per_key
-from dailygrid.plans.publish import publish, published_versions, read_published, version_name
+from dailygrid.plans.publish import _path
 from dailygrid.schemas import NATURAL_KEY, SALES_COLUMNS, SALES_SCHEMA
 
 KEY = list(NATURAL_KEY)
@@ -38,29 +38,62 @@ def ingestion_batches(sales: DataFrame) -> list:
     return sorted((r["d"] for r in days), key=lambda d: (d is None, d))
 
 
+def applied_batches(spark: SparkSession, log: str) -> set[int]:
+    """Positions of the batches recorded as applied in the log at ``log``."""
+    fs, path = _path(spark, log)
+    if not fs.exists(path):
+        return set()
+    return {r["position"] for r in spark.read.parquet(log).select("position").collect()}
+
+
 def apply_batches(spark: SparkSession, sales: DataFrame, root: str) -> DataFrame:
     """Merge the feed into the latest-version table at ``root`` one ingestion day at a time.
 
-    The target is published as a new version after every batch, named by the
-    batch's position, so a restarted run skips the batches already applied and
-    resumes with the next one.  Each merge reads the previous version back from
-    storage, which also keeps the plan of every step short.
+    The target (``root/table``) is partitioned by order day.  A batch rewrites
+    only the order days it touches: those partitions are read (pruned at run
+    time by the join on the batch's days), merged with the batch and written
+    back with dynamic partition overwrite, which replaces a partition only
+    after every task has finished; other days are left alone, so a
+    batch costs the size of the days it touches, not of the whole table.  After
+    each batch its position is appended to ``root/applied``; a restarted run
+    skips recorded batches.  A batch interrupted before its record is applied
+    again on restart, which changes nothing because the merge is a maximum.
     """
-    batches = ingestion_batches(sales)
-    done = {v.split("-")[0] for v in published_versions(spark, root)}
-    for position, day in enumerate(batches, start=1):
-        name = version_name(position)
-        if name in done:
+    target, log = f"{root}/table", f"{root}/applied"
+    done = applied_batches(spark, log)
+    for position, day in enumerate(ingestion_batches(sales), start=1):
+        if position in done:
             continue
-        previous = published_versions(spark, root)
-        target = (
-            read_published(spark, root, previous[-1])
-            if previous
+        rows = sales.where(ingest_day().isNull() if day is None else ingest_day() == F.lit(day))
+        fs, path = _path(spark, target)
+        # The semi-join on the batch's order days lets dynamic partition pruning
+        # read only the partitions the batch touches.
+        current = (
+            spark.read.parquet(target).join(
+                rows.select("orderdate_utc").distinct(), "orderdate_utc", "left_semi"
+            )
+            if fs.exists(path)
             else spark.createDataFrame([], SALES_SCHEMA)
         )
-        rows = sales.where(ingest_day().isNull() if day is None else ingest_day() == F.lit(day))
-        publish(merge_latest(target, rows), root, version=name)
-    return read_published(spark, root)
+        merged = merge_latest(current, rows)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("orderdate_utc")
+            .parquet(target)
+        )
+        spark.createDataFrame([(position, day)], "position int, ingest_day date").write.mode(
+            "append"
+        ).parquet(log)
+    return read_target(spark, root)
+
+
+def read_target(spark: SparkSession, root: str) -> DataFrame:
+    """The latest-version table kept by ``apply_batches``, in the sales columns."""
+    fs, path = _path(spark, f"{root}/table")
+    if not fs.exists(path):
+        return spark.createDataFrame([], SALES_SCHEMA)
+    return spark.read.parquet(f"{root}/table").select(*SALES_COLUMNS)
 
 
 def _rank(ts: str = "insert_timestamp_utc", sales: str = "sales") -> Column:

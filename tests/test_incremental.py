@@ -1,12 +1,11 @@
 """Batch merging, replay counts and the streaming jobs against the batch report."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from dailygrid.operators.versions import latest_per_key
-from dailygrid.plans.incremental import apply_batches, ingestion_batches
+from dailygrid.plans.incremental import applied_batches, apply_batches, ingestion_batches
 from dailygrid.plans.report import daily_quantities, daily_revenue
 from dailygrid.sources.tables import read_products, read_sales, table_path
 from dailygrid.streaming.totals import sales_file_stream, stream_daily_totals, streamed_report, streamed_totals
@@ -19,10 +18,12 @@ def test_batches_merge_to_the_latest_versions_and_resume(spark, small_tables):
     root = tempfile.mkdtemp(prefix="dailygrid-upsert-") + "/latest"
     merged = rows_of(apply_batches(spark, few_days, root))
     assert same_rows(merged, rows_of(latest_per_key(few_days)))
-    versions = len(os.listdir(root))
+    assert len(applied_batches(spark, root + "/applied")) == len(ingestion_batches(few_days))
     again = rows_of(apply_batches(spark, few_days, root))
-    assert same_rows(again, merged) and len(os.listdir(root)) == versions
-    assert len(ingestion_batches(few_days)) == versions
+    assert same_rows(again, merged)
+    assert spark.read.parquet(root + "/applied").count() == len(ingestion_batches(few_days))
+    # The rest of the feed resumes on the same table and ends at the latest versions of all of it.
+    assert same_rows(rows_of(apply_batches(spark, sales, root)), rows_of(latest_per_key(sales)))
 
 
 def test_stream_in_several_batches_equals_batch_results_and_restarts(spark, small_tables):
