@@ -44,7 +44,7 @@ from dailygrid.plans.report import (
 from dailygrid.plans.report_sql import daily_revenue_sql
 from dailygrid.schemas import DEFAULT_END, DEFAULT_START, SALES_COLUMNS
 from dailygrid.sources.tables import read_periods, read_products, read_sales, table_path
-from dailygrid.storage import run_folder
+from dailygrid.storage import run_folder, work_root
 from dailygrid.streaming.totals import (
     sales_file_stream,
     stream_daily_totals,
@@ -138,6 +138,8 @@ def daily_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Numbering checkpoints the sorted rows, so the session needs its checkpoint folder.
+    work_root(spark)
     return order_report(_report(spark, tables_dir))
 
 
