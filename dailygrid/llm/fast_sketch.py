@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailygrid.llm.blocks import by_unit, paired_blocks, pairs_within
@@ -26,7 +26,7 @@ from dailygrid.llm.shingles import mix, shingle_sets, sliced
 from dailygrid.llm.tables import saved
 
 COORDINATES, BAND_ROWS = 130, 5
-BLOCK_ROWS = 256
+BLOCK_ROWS, MARKS = 256, 1 << 26
 _COLUMNS_AT_ONCE = 1 << 14
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -139,11 +139,30 @@ def _confirmed(percent: int):
     return compare
 
 
-def _with_sets(words: int):
+def _marked(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of MARKS bits with the hashed places of all nodes: at most 8 MB for any input."""
+    place = _place(F.col("node"))
+    parts = nodes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
+    marks = np.zeros((MARKS // 2**15, 2**12), np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
+        marks[part - 1] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _place(node: Column) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(MARKS)) + 1
+
+
+def _with_sets(words: int, marks: np.ndarray):
+    """Shingle sets of the documents that are marked, so that others needn't be sent anywhere."""
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            packed = pa.array([s.tobytes() for s in shingle_sets(batch["text"], words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["node"], batch["near"], packed], ["node", "near", "shingles"])
+        for whole in batches:
+            place = whole["place"].to_numpy() - 1
+            some = whole.filter(pa.array((marks[place // 8] >> (place % 8).astype(np.uint8)) & 1 == 1))
+            for batch in sliced([some], "text"):
+                packed = pa.array([s.tobytes() for s in shingle_sets(batch["text"], words)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], packed], ["node", "shingles"])
 
     return add
 
@@ -183,9 +202,10 @@ def near_duplicates(
     members = paired_blocks(shared.join(sketched.select("node", "sketch"), "node"), "band", "node", block_rows)
     near = components(by_unit(members.select("unit", "node", "sketch"), _alike(least_share), "a long, b long"))
 
-    texts = plain.join(near.select(F.col("node").alias("doc_id"), "node", F.col("component").alias("near")), "doc_id")
-    sets = texts.select("node", "near", "text").mapInArrow(_with_sets(words), "node long, near long, shingles binary")
-    members = paired_blocks(saved(sets, "shingle_sets"), "near", "node", block_rows)
+    placed = plain.where("doc_id is not null").select("doc_id", "text", _place(F.col("doc_id")).alias("place"))
+    sets = placed.mapInArrow(_with_sets(words, _marked(near)), "node long, shingles binary")
+    sets = saved(sets.join(near.select("node", F.col("component").alias("near")), "node"), "shingle_sets")
+    members = paired_blocks(sets, "near", "node", block_rows)
     linked = by_unit(members.select("unit", "node", "shingles"), _confirmed(percent), "a long, b long", batch_rows=512)
     own = found.where("doc_id is not null and n_shingles > 0").join(same, prints).where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     joined = components(linked.union(own))
