@@ -24,6 +24,7 @@ from dailygrid.llm.shingles import sliced
 from dailygrid.llm.tables import saved
 
 SAMPLE_PAGES, LONGEST_GROUP, TEMPLATE_PAGES = 12, 8, 4
+TEMPLATE, OTHER, ARTICLE = 0, 1, 2
 
 # Elements whose content is raw text, and not text of the page.
 RAW = "script style noscript template iframe svg math textarea title select object canvas audio video"
@@ -115,16 +116,23 @@ def aligned(wrapper: list[dict], page: list[dict]) -> list[dict]:
     return merged
 
 
-def infer(streams: list[list[tuple[str, str]]]) -> dict[str, bool]:
-    """For each path of the wrapper that fits all streams, whether its slots are main text."""
+def infer(streams: list[list[tuple[str, str]]]) -> dict[str, int]:
+    """For each path of the wrapper that fits all streams: ARTICLE, OTHER or TEMPLATE text."""
     wrapper = folded(streams[0])
     for stream in streams[1:]:
         wrapper = aligned(wrapper, folded(stream))
-    paths = [part["paths"][0] for part in wrapper]
-    article = any(in_article(path) for path in paths)
-    fixed = {path for path in paths if len(streams) >= TEMPLATE_PAGES and not in_article(path)}
-    fixed -= {part["paths"][0] for part in wrapper if part["text"] is None or part["optional"]}
-    return {path: is_content(path) and (in_article(path) or not article) and path not in fixed for path in paths}
+    slots = {part["paths"][0] for part in wrapper if part["text"] is None or part["optional"]}
+    kinds = {}
+    for path in (part["paths"][0] for part in wrapper):
+        fixed = len(streams) >= TEMPLATE_PAGES and path not in slots
+        kinds[path] = ARTICLE if in_article(path) else OTHER if is_content(path) and not fixed else TEMPLATE
+    return kinds
+
+
+def main_blocks(found: list[tuple[str, str]], kinds: dict[str, int]) -> list[str]:
+    """The texts of a page's article or, if it has none, of all that isn't part of the template."""
+    best = max((kinds[path] for path, _ in found), default=TEMPLATE)
+    return [text for path, text in found if best > TEMPLATE and kinds[path] == best]
 
 
 def in_article(path: str) -> bool:
@@ -169,7 +177,7 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             main = json.loads(wrapper) if wrapper else {}
             if any(path not in main for path, _ in found):
                 main = infer([found]) | main
-            texts.append("\n\n".join(text for path, text in found if main[path]))
+            texts.append("\n\n".join(main_blocks(found, main)))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
