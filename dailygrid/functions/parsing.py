@@ -15,18 +15,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Each pattern ends with \z, since $ would also match before a final newline.
 # Integers: optional spaces around an optional sign and ASCII digits; leading zeros allowed.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # Prices: optional sign, digits with an optional fraction or exponent.
 # No spaces, underscores, nan or inf.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Order dates: exactly YYYY-MM-DD.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Timestamps: YYYY-MM-DDTHH:MM:SS, an optional fraction of up to six digits and an
 # optional Z or +HH:MM / -HH:MM offset; no offset means UTC.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(\.[0-9]{1,6})?(Z|([+-])([0-9]{2}):([0-9]{2}))?$"
+    r"(\.[0-9]{1,6})?(Z|([+-])([0-9]{2}):([0-9]{2}))?\z"
 )
 
 

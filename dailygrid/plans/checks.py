@@ -160,11 +160,14 @@ def output_contract(
     """One row per rule with the number of violating rows; all zeros for a correct report."""
     actual = [(f.name, f.dataType) for f in report.schema.fields]
     expected = [(f.name, f.dataType) for f in REPORT_SCHEMA.fields]
-    schema_violation = 0 if actual[: len(expected)] == expected and len(actual) in (5, 6) else 1
-    if len(actual) == 6 and actual[5] != ("insert_timestamp_utc", T.TimestampNTZType()):
-        schema_violation = 1
-
-    rows = report.select(*[F.col(c) for c in ("sku_id", "date_id", "price", "sales", "revenue")])
+    schema_violation = int(actual != expected)
+    # A missing column breaks the schema rule and counts as null in the others.
+    rows = report.select(
+        *[
+            F.col(f.name) if f.name in report.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in REPORT_SCHEMA.fields
+        ]
+    )
     sku = F.col("sku_id").cast("string")
     canonical = sku.rlike(r"^-?(0|[1-9][0-9]*)$") & sku.try_cast("bigint").isNotNull()
     expected_revenue = F.col("price") * F.col("sales")

@@ -72,10 +72,10 @@ def version_ties(sales: DataFrame) -> DataFrame:
 def superseded_versions(sales: DataFrame) -> DataFrame:
     """Per order day: feed rows, natural keys, exact replays and superseded versions.
 
-    rows = natural_keys + replay_rows + superseded_rows.  Three aggregations,
-    each folding before its shuffle: distinct rows, then keys, then days.
+    rows = natural_keys + replay_rows + superseded_rows.  Rows are dealt by
+    natural key once, which serves both distinct rows and keys; days follow.
     """
-    distinct_rows = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = sales.repartition(*KEY).groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct_rows.groupBy(*KEY).agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )
@@ -95,7 +95,7 @@ def superseded_versions(sales: DataFrame) -> DataFrame:
 
 def key_version_history(sales: DataFrame) -> DataFrame:
     """Per sale with two or more distinct rows: versions, ingestion span, latest and change flag."""
-    distinct_rows = sales.select(*SALES_COLUMNS).distinct()
+    distinct_rows = sales.select(*SALES_COLUMNS).repartition(*KEY).distinct()
     per_key = distinct_rows.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("versions"),
         F.min(TS).alias("first_ingested"),

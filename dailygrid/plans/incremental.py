@@ -10,6 +10,8 @@ state, which equals the latest versions of the whole feed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from dailygrid.plans.publish import _path
 from dailygrid.schemas import NATURAL_KEY, SALES_COLUMNS, SALES_SCHEMA
 
 KEY = list(NATURAL_KEY)
+FILES_PER_DAY = 8
 
 
 def ingest_day(ts: str = "insert_timestamp_utc") -> Column:
@@ -38,62 +41,84 @@ def ingestion_batches(sales: DataFrame) -> list:
     return sorted((r["d"] for r in days), key=lambda d: (d is None, d))
 
 
-def applied_batches(spark: SparkSession, log: str) -> set[int]:
-    """Positions of the batches recorded as applied in the log at ``log``."""
-    fs, path = _path(spark, log)
-    if not fs.exists(path):
-        return set()
-    return {r["position"] for r in spark.read.parquet(log).select("position").collect()}
+class LatestTable:
+    """A latest-version table in a folder, with one current data folder per order day.
+
+    A state lists the current folders and the applied ingestion days with their row counts.  It is
+    written as a new numbered folder, which counts once its ``_SUCCESS`` marker is there, so new
+    data and the record of its batch appear in one step, or not at all.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.made: set[str] = set()
+        fs, path = _path(spark, f"{self.root}/states")
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        self.number = max((int(n) for n in names), default=0)
+        complete = [n for n in names if fs.exists(_path(spark, f"{self.root}/states/{n}/_SUCCESS")[1])]
+        rows = spark.read.parquet(f"{self.root}/states/{max(complete)}").collect() if complete else []
+        self.applied = {r["day"]: r["rows"] for r in rows if r["folder"] is None}
+        self.folders = {r["day"]: r["folder"] for r in rows if r["folder"] is not None}
+
+    def read(self, days: list | None = None) -> DataFrame:
+        """The rows of some order days, or of all."""
+        chosen = self.folders if days is None else {d: self.folders[d] for d in days if d in self.folders}
+        if not chosen:
+            return self.spark.createDataFrame([], SALES_SCHEMA)
+        return self.spark.read.schema(SALES_SCHEMA).parquet(*[f"{self.root}/{f}" for f in chosen.values()])
+
+    def replace(self, rows: DataFrame, days: list, batch, batch_rows: int) -> None:
+        """Make ``rows`` the content of the order days ``days`` and record the batch."""
+        folder = f"data/{uuid.uuid4().hex}"
+        part = F.pmod(F.xxhash64("order_id", "sku_id"), F.lit(FILES_PER_DAY))
+        placed = rows.withColumn("_day", F.col("orderdate_utc").cast("string")).repartition("_day", part)
+        placed.write.partitionBy("_day").parquet(f"{self.root}/{folder}")
+        new = {d: f"{folder}/_day={d}" for d in days}
+        self.made |= set(new.values())
+        self.switch(self.applied | {batch: batch_rows}, self.folders | new)
+
+    def switch(self, applied: dict, folders: dict) -> None:
+        self.number += 1
+        rows = [(d, n, None) for d, n in applied.items()] + [(d, None, f) for d, f in folders.items()]
+        state = self.spark.createDataFrame(rows, "day date, rows long, folder string").coalesce(1)
+        state.write.parquet(f"{self.root}/states/{self.number:09d}")
+        self.applied, self.folders = applied, folders
+
+    def drop_replaced(self) -> None:
+        """Remove data folders that this run wrote and replaced again."""
+        for folder in self.made - set(self.folders.values()):
+            fs, path = _path(self.spark, f"{self.root}/{folder}")
+            fs.delete(path, True)
+
+
+def applied_batches(spark: SparkSession, root: str) -> dict:
+    """The ingestion days merged into the table at ``root``, with their row counts."""
+    return LatestTable(spark, root).applied
 
 
 def apply_batches(spark: SparkSession, sales: DataFrame, root: str) -> DataFrame:
     """Merge the feed into the latest-version table at ``root`` one ingestion day at a time.
 
-    The target (``root/table``) is partitioned by order day.  A batch rewrites
-    only the order days it touches: those partitions are read (pruned at run
-    time by the join on the batch's days), merged with the batch and written
-    back with dynamic partition overwrite, which replaces a partition only
-    after every task has finished; other days are left alone, so a
-    batch costs the size of the days it touches, not of the whole table.  After
-    each batch its position is appended to ``root/applied``; a restarted run
-    skips recorded batches.  A batch interrupted before its record is applied
-    again on restart, which changes nothing because the merge is a maximum.
+    A batch reads and rewrites only the order days that it touches, in new folders, and switches
+    to them in the step that records it.  A restarted run skips ingestion days whose row count is
+    as recorded; a day that has more rows now is merged again, which is safe because the merge is a
+    maximum.  Days without an order date can't occur in the feed.
     """
-    target, log = f"{root}/table", f"{root}/applied"
-    done = applied_batches(spark, log)
-    for position, day in enumerate(ingestion_batches(sales), start=1):
-        if position in done:
+    table = LatestTable(spark, root)
+    counts = {r["day"]: r["count"] for r in sales.groupBy(ingest_day().alias("day")).count().collect()}
+    for day in sorted(counts, key=lambda d: (d is None, d)):
+        if table.applied.get(day) == counts[day]:
             continue
         rows = sales.where(ingest_day().isNull() if day is None else ingest_day() == F.lit(day))
-        fs, path = _path(spark, target)
-        # The semi-join on the batch's order days lets dynamic partition pruning
-        # read only the partitions the batch touches.
-        current = (
-            spark.read.parquet(target).join(
-                rows.select("orderdate_utc").distinct(), "orderdate_utc", "left_semi"
-            )
-            if fs.exists(path)
-            else spark.createDataFrame([], SALES_SCHEMA)
-        )
-        merged = merge_latest(current, rows)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("orderdate_utc")
-            .parquet(target)
-        )
-        spark.createDataFrame([(position, day)], "position int, ingest_day date").write.mode(
-            "append"
-        ).parquet(log)
-    return read_target(spark, root)
+        touched = [r["orderdate_utc"] for r in rows.select("orderdate_utc").distinct().collect()]
+        table.replace(merge_latest(table.read(touched), rows), touched, day, counts[day])
+    table.drop_replaced()
+    return table.read()
 
 
 def read_target(spark: SparkSession, root: str) -> DataFrame:
     """The latest-version table kept by ``apply_batches``, in the sales columns."""
-    fs, path = _path(spark, f"{root}/table")
-    if not fs.exists(path):
-        return spark.createDataFrame([], SALES_SCHEMA)
-    return spark.read.parquet(f"{root}/table").select(*SALES_COLUMNS)
+    return LatestTable(spark, root).read()
 
 
 def _rank(ts: str = "insert_timestamp_utc", sales: str = "sales") -> Column:
@@ -104,12 +129,14 @@ def _rank(ts: str = "insert_timestamp_utc", sales: str = "sales") -> Column:
 def ingestion_day_replay(sales: DataFrame) -> DataFrame:
     """Per ingestion day: rows, and keys it inserted, replaced or left alone.
 
+    Dealing rows by key first serves both the grouping and the window.
+
     Computed in one pass instead of replaying: per key and day the batch's best
     row; a running maximum over the key's earlier days is the state that batch
     met.  A key is new without earlier state, replaced when the batch's best
     ranks strictly higher, kept otherwise.
     """
-    per_batch = sales.groupBy(*KEY, ingest_day().alias("ingest_day")).agg(
+    per_batch = sales.repartition(*KEY).groupBy(*KEY, ingest_day().alias("ingest_day")).agg(
         F.count(F.lit(1)).alias("_rows"), F.max(_rank()).alias("_best")
     )
     earlier = (

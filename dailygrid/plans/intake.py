@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dailygrid.plans.jobs import report_job, sql_report_job
 from dailygrid.plans.publish import _path
 from dailygrid.plans.report import daily_revenue
-from dailygrid.schemas import DEFAULT_END, DEFAULT_START
+from dailygrid.schemas import DEFAULT_END, DEFAULT_START, PRODUCT_SCHEMA, SALES_SCHEMA
 from dailygrid.sources.csv import (
     REQUIRED,
     csv_headers,
@@ -55,9 +55,8 @@ def complete_files(spark: SparkSession, paths: str | Sequence[str], kind: str) -
 
 def accepted_paths(spark: SparkSession, paths: str | Sequence[str], kind: str) -> list[str]:
     """Paths of the files of ``kind`` with no rejected value."""
-    verdicts = file_verdicts(spark, paths, kind).where("accepted").select("source_file")
-    headers = csv_headers(spark, paths).join(verdicts, "source_file", "left_semi")
-    return sorted(r["file_path"] for r in headers.select("file_path").collect())
+    verdicts = file_verdicts(spark, paths, kind, with_path=True).where("accepted")
+    return sorted(r["file_path"] for r in verdicts.select("file_path").collect())
 
 
 def drop_errors(spark: SparkSession, drop: Drop) -> DataFrame:
@@ -80,21 +79,21 @@ def quarantine(spark: SparkSession, drop: Drop, folder: str) -> DataFrame:
 
 
 def loaded_files(spark: SparkSession, table: str) -> set[str]:
-    """Names of the files already loaded into a table written by ``load_tables``."""
+    """Paths of the files already loaded into a table written by ``load_tables``."""
     fs, path = _path(spark, table)
     if not fs.exists(path):
         return set()
     return {
         unquote(status.getPath().getName().split("=", 1)[1])
         for status in fs.listStatus(path)
-        if status.isDirectory() and status.getPath().getName().startswith("source_file=")
+        if status.isDirectory() and status.getPath().getName().startswith("file_path=")
     }
 
 
 def load_tables(spark: SparkSession, drop: Drop, root: str) -> dict[str, str]:
     """Load each kind's accepted files into a stored table under ``root``, each file once.
 
-    A table is partitioned by ``source_file``.  Files already present are
+    A table is partitioned by ``file_path``.  Files already present are
     skipped, and writing replaces only the partitions of the files being loaded
     (dynamic partition overwrite), so loading a file again adds nothing and a
     restart after a stop resumes with the files not yet loaded.
@@ -103,15 +102,15 @@ def load_tables(spark: SparkSession, drop: Drop, root: str) -> dict[str, str]:
     for kind, paths in drop.items():
         table = f"{root.rstrip('/')}/{kind}"
         done = loaded_files(spark, table)
-        todo = [p for p in accepted_paths(spark, paths, kind) if p.rsplit("/", 1)[-1] not in done]
+        todo = [p for p in accepted_paths(spark, paths, kind) if p not in done]
         if todo:
-            raw = read_csv_by_header(spark, todo, REQUIRED[kind])
+            raw = read_csv_by_header(spark, todo, REQUIRED[kind], with_path=True)
             (
                 typed_fields(raw, kind)
-                .select(*REQUIRED[kind], "source_file")
+                .select(*REQUIRED[kind], "file_path")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("source_file")
+                .partitionBy("file_path")
                 .parquet(table)
             )
         tables[kind] = table
@@ -120,6 +119,9 @@ def load_tables(spark: SparkSession, drop: Drop, root: str) -> dict[str, str]:
 
 def read_loaded(spark: SparkSession, table: str, kind: str) -> DataFrame:
     """A stored table written by ``load_tables``, in its declared columns."""
+    schema = PRODUCT_SCHEMA if kind == "product" else SALES_SCHEMA
+    if not loaded_files(spark, table):  # no file of the kind was accepted yet
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(table).select(*REQUIRED[kind])
 
 

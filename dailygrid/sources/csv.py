@@ -91,6 +91,11 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str
     return sorted(found)
 
 
+def decoded(location: Column) -> Column:
+    """A path or name from a file's metadata, which is URL-encoded, as file systems list it."""
+    return F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
+
+
 def csv_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per file: ``file_path``, ``source_file`` (its name) and ``header`` (column names).
 
@@ -101,7 +106,7 @@ def csv_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     paths = _as_list(paths)
     files = spark.createDataFrame(list_files(spark, paths), "file_path string, source_file string")
     lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        decoded(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         "value",
         F.monotonically_increasing_id().alias("_line"),
@@ -112,8 +117,9 @@ def csv_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         .agg(F.min_by("value", "_line").alias("_first"))
     )
     # Header names: a leading byte-order mark and surrounding quotes are not part of a name.
-    names = F.split(F.regexp_replace(F.col("_first"), "^\ufeff", ""), ",")
-    header = F.transform(names, lambda n: F.regexp_replace(n, '^"|"$', ""))
+    # A comma separates names only where an even number of quotes follows it.
+    names = F.split(F.regexp_replace(F.col("_first"), "^\ufeff", ""), ',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    header = F.transform(names, lambda n: F.replace(F.regexp_replace(n, '^"|"$', ""), F.lit('""'), F.lit('"')))
     return files.join(first_lines, "file_path", "left").select(
         "file_path", "source_file", F.when(F.col("_first").isNotNull(), header).alias("header")
     )
@@ -160,7 +166,8 @@ def _read_layouts(
         # A CSV field cannot tell empty text from NULL; both are empty text here.
         frames.append(
             scanned.select(
-                F.col("_metadata.file_name").alias("source_file"),
+                decoded(F.col("_metadata.file_path")).alias("file_path"),
+                decoded(F.col("_metadata.file_name")).alias("source_file"),
                 *[
                     F.coalesce(F.col(f"_c{names.index(c)}"), F.lit("")).alias(c)
                     for c in required
@@ -169,7 +176,7 @@ def _read_layouts(
         )
     if not frames:
         schema = T.StructType(
-            [T.StructField("source_file", T.StringType())]
+            [T.StructField("file_path", T.StringType()), T.StructField("source_file", T.StringType())]
             + [T.StructField(c, T.StringType()) for c in required]
         )
         return spark.createDataFrame([], schema)
@@ -180,17 +187,20 @@ def _read_layouts(
 
 
 def read_csv_by_header(
-    spark: SparkSession, paths: str | Sequence[str], required: Sequence[str]
+    spark: SparkSession, paths: str | Sequence[str], required: Sequence[str], with_path: bool = False
 ) -> DataFrame:
     """Raw text of the required columns of every record, bound by each file's header.
 
+    ``source_file`` names the record's file; `with_path` adds its whole ``file_path``.
+
     Any column order is accepted and extra columns are ignored.  A missing file
     raises ``FileNotFoundError``; a file without some required column raises
     ``ValueError`` naming the file and every missing column.
     """
     headers = csv_headers(spark, paths)
     _raise_missing(headers, required)
-    return _read_layouts(spark, headers, required)
+    records = _read_layouts(spark, headers, required)
+    return records if with_path else records.drop("file_path")
 
 
 def typed_fields(raw: DataFrame, kind: str) -> DataFrame:
@@ -207,7 +217,8 @@ def typed_fields(raw: DataFrame, kind: str) -> DataFrame:
     bad_values = F.lit(0)
     for flag in bad_flags:
         bad_values = bad_values + flag
-    return raw.select("source_file", *columns, bad_values.alias("_bad_values"))
+    names = [c for c in ("file_path", "source_file") if c in raw.columns]
+    return raw.select(*names, *columns, bad_values.alias("_bad_values"))
 
 
 def parse_errors(raw: DataFrame, kind: str) -> DataFrame:
@@ -261,9 +272,13 @@ def read_sales_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return read_typed_csv(spark, paths, "sales")
 
 
-def file_verdicts(spark: SparkSession, paths: str | Sequence[str], kind: str) -> DataFrame:
+def file_verdicts(
+    spark: SparkSession, paths: str | Sequence[str], kind: str, with_path: bool = False
+) -> DataFrame:
     """Per file: kind, data records, rejected values and whether the file is accepted.
 
+    Files of the same name in different folders are judged separately; `with_path` adds `file_path`.
+
     A file missing a required column counts each missing column as a rejected
     value; an empty file has no records and is rejected for its missing header.
     """
@@ -271,18 +286,19 @@ def file_verdicts(spark: SparkSession, paths: str | Sequence[str], kind: str) ->
     headers = csv_headers(spark, paths)
     complete = headers.join(missing_columns(headers, required), ["file_path", "source_file"], "left_anti")
     raw = _read_layouts(spark, complete, required)
-    per_file = typed_fields(raw, kind).groupBy("source_file").agg(
+    per_file = typed_fields(raw, kind).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("records"), F.sum("_bad_values").alias("_values_bad")
     )
     missing = missing_columns(headers, required).select(
-        "source_file", F.size("missing").cast("bigint").alias("_missing")
+        "file_path", F.size("missing").cast("bigint").alias("_missing")
     )
     bad = F.coalesce(F.col("_values_bad"), F.lit(0)) + F.coalesce(F.col("_missing"), F.lit(0))
     return (
-        headers.select("source_file")
-        .join(per_file, "source_file", "left")
-        .join(missing, "source_file", "left")
+        headers.select("file_path", "source_file")
+        .join(per_file, "file_path", "left")
+        .join(missing, "file_path", "left")
         .select(
+            *(["file_path"] if with_path else []),
             "source_file",
             F.lit(kind).alias("kind"),
             F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),

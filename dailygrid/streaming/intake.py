@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailygrid.plans.intake import drop_errors
-from dailygrid.plans.publish import publish, published_versions, read_published, version_name
-from dailygrid.sources.csv import file_verdicts
+from dailygrid.plans.publish import publish, published_versions, version_name
+from dailygrid.sources.csv import decoded, file_verdicts
 
 
 def stream_drop_verdicts(
@@ -26,23 +26,26 @@ def stream_drop_verdicts(
     landed = (
         spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         .text(folder)
-        .select(F.col("_metadata.file_path").alias("file_path"))
+        .select(decoded(F.col("_metadata.file_path")).alias("file_path"))
     )
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         name = version_name(batch_id + 1)
-        if any(v.split("-")[0] == name for v in published_versions(spark, verdicts_root)):
-            return
+
+        def is_there(root: str) -> bool:
+            return any(v.split("-")[0] == name for v in published_versions(spark, root))
+
         # One row per file of this micro-batch, bounded by files_per_batch.
         paths = sorted(r["file_path"] for r in batch.distinct().collect())
         if not paths:
             return
-        publish(file_verdicts(spark, paths, kind), verdicts_root, version=name)
-        # The version just published holds this batch's verdicts, one row per file.
-        judged = read_published(spark, verdicts_root).where(~F.col("accepted"))
-        rejected = {r["source_file"] for r in judged.select("source_file").collect()}
-        bad_paths = [p for p in paths if p.rsplit("/", 1)[-1] in rejected]
-        if bad_paths:
+        # Each of the two tables is completed on its own when a stopped batch runs again.
+        verdicts = file_verdicts(spark, paths, kind, with_path=True)
+        if not is_there(verdicts_root):
+            publish(verdicts.drop("file_path"), verdicts_root, version=name)
+        rejected = verdicts.where(~F.col("accepted")).select("file_path")
+        bad_paths = sorted(r["file_path"] for r in rejected.collect())
+        if bad_paths and not is_there(quarantine_root):
             publish(drop_errors(spark, {kind: bad_paths}), quarantine_root, version=name)
 
     query = (

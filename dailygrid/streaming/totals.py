@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dailygrid.operators.period import within_period
 from dailygrid.operators.totals import daily_totals
 from dailygrid.plans.incremental import merge_latest
-from dailygrid.plans.publish import publish, published_versions, read_published, version_name
+from dailygrid.plans.publish import _path, publish, published_versions, read_published, version_name
 from dailygrid.plans.report import daily_revenue
 from dailygrid.schemas import DEFAULT_END, DEFAULT_START, SALES_SCHEMA
 
@@ -95,6 +95,14 @@ def sales_file_stream(
     return reader.parquet(folder)
 
 
+def sales_table_stream(spark: SparkSession, table: str, files_per_batch: int = 100) -> DataFrame:
+    """A stream over a stored sales table, which is one Parquet file or a folder of them."""
+    fs, path = _path(spark, table)
+    if fs.getFileStatus(path).isDirectory():
+        return sales_file_stream(spark, table, files_per_batch=files_per_batch)
+    return sales_file_stream(spark, path.getParent().toString(), path.getName(), files_per_batch)
+
+
 def streamed_totals(spark: SparkSession, root: str) -> DataFrame:
     """The latest published daily totals of a stream run at ``root``."""
     return read_published(spark, f"{root}/totals")

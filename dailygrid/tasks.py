@@ -46,7 +46,7 @@ from dailygrid.schemas import DEFAULT_END, DEFAULT_START, SALES_COLUMNS
 from dailygrid.sources.tables import read_periods, read_products, read_sales, table_path
 from dailygrid.storage import run_folder, work_root
 from dailygrid.streaming.totals import (
-    sales_file_stream,
+    sales_table_stream,
     stream_daily_totals,
     streamed_report,
     streamed_totals,
@@ -373,7 +373,7 @@ def ingestion_day_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the stored feed file through the incremental totals and read the result."""
     _use_utc(spark)
-    stream = sales_file_stream(spark, tables_dir, file_glob="sales_feed.parquet")
+    stream = sales_table_stream(spark, table_path(tables_dir, "sales_feed"))
     root = stream_daily_totals(stream, run_folder(spark, "stream_totals"))
     return streamed_totals(spark, root)
 
@@ -381,7 +381,7 @@ def streaming_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the stored feed file through the incremental report against the products."""
     products = products_of(spark, tables_dir)
-    stream = sales_file_stream(spark, tables_dir, file_glob="sales_feed.parquet")
+    stream = sales_table_stream(spark, table_path(tables_dir, "sales_feed"))
     root = stream_daily_totals(stream, run_folder(spark, "stream_report"), products=products)
     return streamed_report(spark, root)
 

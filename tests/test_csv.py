@@ -6,6 +6,9 @@ from datetime import datetime
 
 import pytest
 
+from dailygrid.plans import intake
+from dailygrid.sources import csv
+
 from dailygrid.plans.intake import drop_errors, drop_verdicts, load_tables, read_loaded
 from dailygrid.sources.csv import read_csv_by_header, read_products_csv, read_sales_csv
 from dailygrid.schemas import SALES_COLUMNS
@@ -98,3 +101,24 @@ def test_verdicts_errors_and_loading_each_file_once(spark, folder):
     load_tables(spark, drop, folder + "/stored")
     loaded = rows_of(read_loaded(spark, tables["sales"], "sales"))
     assert len(loaded) == 2 and good
+
+
+def test_quoted_header_names_spaces_in_paths_and_equal_names(spark, tmp_path):
+    # File contents made up for the test; the second one has a bad quantity that ends in a newline.
+    head = '"channel, shop",sku_id,order_id,sales,orderdate_utc,insert_timestamp_utc\n'
+    good, bad = tmp_path / "day 1+2", tmp_path / "other"
+    for folder, sales in ((good, "7"), (bad, '"7\n"')):
+        folder.mkdir()
+        (folder / "a b.csv").write_text(f"{head}web,5,ORD-1,{sales},2025-01-02,2025-01-03T00:00:00Z\n")
+    paths = [str(good), str(bad)]
+    rows = csv.read_sales_csv(spark, str(good)).collect()
+    assert [(r.sku_id, r.order_id, r.sales) for r in rows] == [(5, "ORD-1", 7)]
+    verdicts = csv.file_verdicts(spark, paths, "sales", with_path=True).collect()
+    assert sorted((r.file_path.split("/")[-2], r.records, r.accepted) for r in verdicts) == [("day 1+2", 1, True), ("other", 1, False)]
+    tables = intake.load_tables(spark, {"sales": paths}, str(tmp_path / "loaded"))
+    assert intake.read_loaded(spark, tables["sales"], "sales").count() == 1
+    (bad / "a b.csv").write_text(f"{head}web,6,ORD-2,1,2025-01-02,\n")
+    intake.load_tables(spark, {"sales": paths}, str(tmp_path / "loaded"))
+    assert intake.read_loaded(spark, tables["sales"], "sales").count() == 2
+    none = intake.load_tables(spark, {"product": []}, str(tmp_path / "none"))
+    assert intake.read_loaded(spark, none["product"], "product").count() == 0

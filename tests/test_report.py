@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from dailygrid.plans import checks
 from dailygrid.plans.report import daily_revenue, daily_revenue_frame, multi_period_revenue
 from dailygrid.plans.report_sql import daily_revenue_sql
 from dailygrid.schemas import PRODUCT_SCHEMA, REPORT_SCHEMA, SALES_SCHEMA
@@ -140,3 +141,16 @@ def test_multi_period_matches_single_period_reports(spark, fixture_tables):
         single = rows_of(daily_revenue(products, sales, start, end))
         assert same_rows([r[1:] for r in multi if r[0] == pid], single)
     assert not [r for r in multi if r[0] == 2]
+
+
+def test_output_contract_finds_planted_defects(spark, small_tables):
+    products = read_products(spark, table_path(small_tables, "product_catalog"))
+    report = daily_revenue(products, read_sales(spark, table_path(small_tables, "sales_feed")))
+
+    def violated(rows):
+        return {r[0] for r in checks.output_contract(products, rows).collect() if r[1]}
+
+    assert violated(report) == set()
+    assert "schema" in violated(report.withColumn("extra", F.lit(1)))
+    assert {"schema", "sales_not_null"} <= violated(report.drop("sales"))
+    assert "revenue_formula" in violated(report.withColumn("revenue", F.col("revenue") + 1))
