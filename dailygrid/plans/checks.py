@@ -280,3 +280,14 @@ SELECT * FROM (VALUES ('schema', 0), ('sku_text', 0), ('date_in_period', 0),
                       ('sales_not_null', 0), ('price_from_product', 0), ('revenue_formula', 0))
     AS t(rule, violations)
 """
+
+
+def surplus_rows(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows that one of two tables with the same columns holds more often than the other.
+
+    `side` (first or second) says which one, `surplus` how many more copies it has.  NULL equals NULL.
+    """
+    sides = first.select("*", F.lit(1).alias("_n")).unionByName(second.select("*", F.lit(-1).alias("_n")))
+    counted = sides.groupBy(*first.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    side = F.when(F.col("_n") > 0, "first").otherwise("second").alias("side")
+    return counted.select(side, *first.columns, F.abs("_n").alias("surplus"))

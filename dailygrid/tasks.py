@@ -358,6 +358,13 @@ WHERE COALESCE(b.sales, 0) <> COALESCE(a.sales, 0)
 """
 
 
+def table_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows that changed between the build at the end of January and one over the whole feed."""
+    products, sales = products_of(spark, tables_dir), sales_of(spark, tables_dir)
+    before = daily_revenue(products, ingested_before(sales, FIRST_BUILD_CUTOFF), DEFAULT_START, DEFAULT_END)
+    return checks.surplus_rows(before, daily_revenue(products, sales, DEFAULT_START, DEFAULT_END))
+
+
 # Incremental and streaming jobs.
 
 

@@ -154,3 +154,13 @@ def test_output_contract_finds_planted_defects(spark, small_tables):
     assert "schema" in violated(report.withColumn("extra", F.lit(1)))
     assert {"schema", "sales_not_null"} <= violated(report.drop("sales"))
     assert "revenue_formula" in violated(report.withColumn("revenue", F.col("revenue") + 1))
+
+
+def test_surplus_rows_count_copies(spark):
+    first = spark.createDataFrame([(1, None), (1, None), (2, "a"), (3, "b")], "x int, y string")
+    second = spark.createDataFrame([(1, None), (2, "a"), (3, "c")], "x int, y string")
+    assert sorted(rows_of(checks.surplus_rows(first, second)), key=str) == [
+        ("first", 1, None, 1),
+        ("first", 3, "b", 1),
+        ("second", 3, "c", 1),
+    ]
