@@ -71,6 +71,7 @@ def judged(pages: DataFrame, rules: Sequence[Rule], depth: int = DEPTH) -> DataF
         steady = (F.col("urls") >= LEAST_URLS) & (F.col("urls") >= LEAST_SHARE * F.col("all_urls"))
         alike = (F.col("labelled") > 0) & (others > 0) & (gap < DIFFERENT * noise)
         kept = branches.join(parents, ["host", "template"]).where(steady & ~alike).select("host", "template", "segment", F.lit(True).alias("own"))
+        kept = saved(kept, "branches")  # both sides of the join are stored, so Spark can split a large host
         tree = tree.withColumn("segment", segment).join(kept, ["host", "template", "segment"], "left")
         name = F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         tree = saved(tree.withColumn("template", F.concat("template", name)).drop("segment", "own"), "urls")
@@ -81,7 +82,7 @@ def judged(pages: DataFrame, rules: Sequence[Rule], depth: int = DEPTH) -> DataF
     total = own.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0)), F.lit(0.0)).alias("rate")).first()["rate"]
     backed = (F.col("shared_blocked") + PRIOR_URLS * total) / (F.col("shared_labelled") + PRIOR_URLS)
     purity = (F.col("blocked") + PRIOR_URLS * backed) / (F.col("labelled") + PRIOR_URLS)
-    templates = own.join(shared, "template").select("host", "template", purity.alias("blocked_share"))
+    templates = saved(own.join(shared, "template").select("host", "template", purity.alias("blocked_share")), "template_shares")
     judged_paths = saved(tree.join(templates, ["host", "template"]).select("host", "segments", "deeper", "template", "blocked_share"), "templates")
     by_method = F.when(F.col("blocked_share") > 0.5, "block").otherwise("allow")
     return rows.join(judged_paths, ["host", "segments", "deeper"], "left").select(
