@@ -41,6 +41,7 @@ def reconcile(left: DataFrame, right: DataFrame, tol: float = 0.01) -> DataFrame
         return df.select(
             *CELL,
             F.row_number().over(pair_order).alias("_pair"),
+            F.lit(True).alias(f"{side}_row"),
             F.col("price").alias(f"{side}_price"),
             F.col("sales").alias(f"{side}_sales"),
             F.col("revenue").alias(f"{side}_revenue"),
@@ -53,27 +54,20 @@ def reconcile(left: DataFrame, right: DataFrame, tol: float = 0.01) -> DataFrame
         | (F.abs(F.col("l_revenue") - F.col("r_revenue")) > F.lit(tol))
     )
     per_cell = pairs.groupBy(*CELL).agg(
+        F.count("l_row").alias("left_rows"),
+        F.count("r_row").alias("right_rows"),
         F.max(~F.col("l_price").eqNullSafe(F.col("r_price"))).alias("_price"),
         F.max(~F.col("l_sales").eqNullSafe(F.col("r_sales"))).alias("_sales"),
         F.max(revenue_off).alias("_revenue"),
     )
-    counts = (
-        left.groupBy(*CELL)
-        .agg(F.count(F.lit(1)).alias("left_rows"))
-        .join(right.groupBy(*CELL).agg(F.count(F.lit(1)).alias("right_rows")), CELL, "full")
-        .fillna(0, ["left_rows", "right_rows"])
-    )
     issue = (
         F.when(F.col("left_rows") != F.col("right_rows"), "count")
         .when(F.col("_price"), "price")
         .when(F.col("_sales"), "sales")
         .when(F.col("_revenue"), "revenue")
     )
-    return (
-        counts.join(per_cell, CELL, "left")
-        .select(*CELL, issue.alias("issue"), "left_rows", "right_rows")
-        .where(F.col("issue").isNotNull())
-    )
+    found = per_cell.select(*CELL, issue.alias("issue"), "left_rows", "right_rows")
+    return found.where(F.col("issue").isNotNull())
 
 
 def grid_coverage(

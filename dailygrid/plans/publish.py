@@ -67,6 +67,11 @@ def published_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(versions)
 
 
+def has_version(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether a version of that name, or a retry of it, is complete."""
+    return any(v.split("-")[0] == name for v in published_versions(spark, root))
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     versions = published_versions(spark, root)
     return versions[-1] if versions else None
@@ -125,11 +130,20 @@ def publish(
 
 
 def _point_catalog_table(spark: SparkSession, table: str, location: str) -> None:
+    """Let ``table`` read ``location``.
+
+    A table with other columns is declared anew.  That only concerns the catalog entry, so a table
+    that owns its files is refused.
+    """
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {table}")
-    else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+        if spark.table(table).schema == spark.read.parquet(location).schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {table}")
+            return
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} has other columns and owns its files")
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
 
 
 def replace_from_query(

@@ -1,5 +1,6 @@
 """Structured Streaming jobs: incremental totals and report, and CSV drop verdicts."""
 
+from dailygrid.streaming.arrivals import stream_arrivals
 from dailygrid.streaming.intake import stream_drop_verdicts, streamed_verdicts
 from dailygrid.streaming.totals import (
     sales_file_stream,
@@ -10,6 +11,7 @@ from dailygrid.streaming.totals import (
 
 __all__ = [
     "sales_file_stream",
+    "stream_arrivals",
     "stream_daily_totals",
     "stream_drop_verdicts",
     "streamed_report",

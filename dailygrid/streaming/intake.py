@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailygrid.plans.intake import drop_errors
-from dailygrid.plans.publish import publish, published_versions, version_name
+from dailygrid.plans.publish import has_version, publish, published_versions, version_name
 from dailygrid.sources.csv import decoded, file_verdicts
 
 
@@ -32,20 +32,17 @@ def stream_drop_verdicts(
     def judge(batch: DataFrame, batch_id: int) -> None:
         name = version_name(batch_id + 1)
 
-        def is_there(root: str) -> bool:
-            return any(v.split("-")[0] == name for v in published_versions(spark, root))
-
         # One row per file of this micro-batch, bounded by files_per_batch.
         paths = sorted(r["file_path"] for r in batch.distinct().collect())
         if not paths:
             return
         # Each of the two tables is completed on its own when a stopped batch runs again.
         verdicts = file_verdicts(spark, paths, kind, with_path=True)
-        if not is_there(verdicts_root):
+        if not has_version(spark, verdicts_root, name):
             publish(verdicts.drop("file_path"), verdicts_root, version=name)
         rejected = verdicts.where(~F.col("accepted")).select("file_path")
         bad_paths = sorted(r["file_path"] for r in rejected.collect())
-        if bad_paths and not is_there(quarantine_root):
+        if bad_paths and not has_version(spark, quarantine_root, name):
             publish(drop_errors(spark, {kind: bad_paths}), quarantine_root, version=name)
 
     query = (

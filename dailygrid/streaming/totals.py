@@ -25,21 +25,24 @@ from pyspark.sql import DataFrame, SparkSession
 from dailygrid.operators.period import within_period
 from dailygrid.operators.totals import daily_totals
 from dailygrid.plans.incremental import merge_latest
-from dailygrid.plans.publish import _path, publish, published_versions, read_published, version_name
+from dailygrid.plans.publish import (
+    _path,
+    current_version,
+    has_version,
+    publish,
+    published_versions,
+    read_published,
+    version_name,
+)
 from dailygrid.plans.report import daily_revenue
 from dailygrid.schemas import DEFAULT_END, DEFAULT_START, SALES_SCHEMA
 
 
-def _applied(spark: SparkSession, root: str, batch_id: int) -> bool:
-    name = version_name(batch_id + 1)
-    return any(v.split("-")[0] == name for v in published_versions(spark, root))
-
-
 def _merge_batch(
     spark: SparkSession, batch: DataFrame, state_root: str, batch_id: int, start, end
 ) -> DataFrame:
     """Merge one micro-batch into the stored state (once) and return the state after it."""
-    if not _applied(spark, state_root, batch_id):
+    if not has_version(spark, state_root, version_name(batch_id + 1)):
         previous = published_versions(spark, state_root)
         state = (
             read_published(spark, state_root, previous[-1])
@@ -62,18 +65,27 @@ def stream_daily_totals(
 
     ``root/state`` holds the latest versions, ``root/totals`` the units per SKU
     and day, and, when ``products`` is given, ``root/report`` the dense report,
-    each published after every micro-batch.
+    each published after every micro-batch.  A state that this run wrote is
+    removed once a later one has replaced it and its results are published.
     """
     spark = sales_stream.sparkSession
     state_root, totals_root, report_root = (f"{root}/state", f"{root}/totals", f"{root}/report")
 
+    replaced: list[str] = []
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        name, before = version_name(batch_id + 1), current_version(spark, state_root)
         state = _merge_batch(spark, batch, state_root, batch_id, start, end)
-        if not _applied(spark, totals_root, batch_id):
-            publish(daily_totals(state), totals_root, version=version_name(batch_id + 1))
-        if products is not None and not _applied(spark, report_root, batch_id):
-            report = daily_revenue(products, state, start, end)
-            publish(report, report_root, version=version_name(batch_id + 1))
+        if not has_version(spark, totals_root, name):
+            publish(daily_totals(state), totals_root, version=name)
+        if products is not None and not has_version(spark, report_root, name):
+            publish(daily_revenue(products, state, start, end), report_root, version=name)
+        now = current_version(spark, state_root)
+        if now != before:
+            for version in replaced:
+                fs, path = _path(spark, f"{state_root}/{version}")
+                fs.delete(path, True)
+            replaced[:] = [now]
 
     query = (
         sales_stream.writeStream.foreachBatch(apply)

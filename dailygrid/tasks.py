@@ -26,11 +26,11 @@ from dailygrid.operators import (
     within_period,
     zero_fill,
 )
-from dailygrid.plans import checks, feed_profiles, summaries
+from dailygrid.plans import baskets, checks, drift, feed_profiles, gate, summaries
 from dailygrid.plans.incremental import apply_batches
 from dailygrid.plans.incremental import ingestion_day_replay as replay_ingestion_days
 from dailygrid.plans.jobs import report_job, rows_written_per_period, sql_report_job
-from dailygrid.plans.publish import published_versions, read_published, stamp
+from dailygrid.plans.publish import publish, published_versions, read_published, stamp
 from dailygrid.plans.report import (
     CALENDAR_DAYS_SQL,
     DAILY_QUANTITY_TOTALS_SQL,
@@ -45,6 +45,7 @@ from dailygrid.plans.report_sql import daily_revenue_sql
 from dailygrid.schemas import DEFAULT_END, DEFAULT_START, SALES_COLUMNS
 from dailygrid.sources.tables import read_periods, read_products, read_sales, table_path
 from dailygrid.storage import run_folder, work_root
+from dailygrid.streaming.arrivals import stream_arrivals
 from dailygrid.streaming.totals import (
     sales_table_stream,
     stream_daily_totals,
@@ -365,6 +366,33 @@ def table_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.surplus_rows(before, daily_revenue(products, sales, DEFAULT_START, DEFAULT_END))
 
 
+def report_drift_by_ingestion_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day of the January report changed between builds at several ingestion cutoffs."""
+    return drift.report_drift(products_of(spark, tables_dir), sales_of(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(sales_of(spark, tables_dir))
+
+
+def catalog_export_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs whose listings differ between the stored catalog and its CSV export.
+
+    Export records without a readable SKU are written to a table of their own.
+    """
+    products = products_of(spark, tables_dir)
+    records = spark.read.parquet(table_path(tables_dir, "product_csv_rows"))
+    publish(gate.unreadable_listings(records), run_folder(spark, "unreadable_listings"))
+    return gate.export_differences(products, records)
+
+
+def checked_revenue_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the report from checked input only, and read it back."""
+    root = run_folder(spark, "checked_revenue")
+    gate.checked_report_job(products_of(spark, tables_dir), sales_of(spark, tables_dir), root, built_at=BUILD_TIME)
+    return read_published(spark, f"{root}/report")
+
+
 # Incremental and streaming jobs.
 
 
@@ -393,6 +421,13 @@ def streaming_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streamed_report(spark, root)
 
 
+def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored feed and count new, corrected and late sales per ingestion day."""
+    _use_utc(spark)
+    stream = sales_table_stream(spark, table_path(tables_dir, "sales_feed"))
+    return read_published(spark, f"{stream_arrivals(stream, run_folder(spark, 'stream_arrivals'))}/arrivals")
+
+
 LATEST_SALES_UPSERT_SQL = LATEST_VERSIONS_SQL
 
 INGESTION_DAY_REPLAY_SQL = """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dailygrid.operators.versions import latest_per_key
 from dailygrid.plans.incremental import LatestTable, applied_batches, apply_batches, ingestion_batches, read_target
+from dailygrid.plans.publish import published_versions
 from dailygrid.plans.report import daily_quantities, daily_revenue
 from dailygrid.sources.tables import read_products, read_sales, table_path
 from dailygrid.streaming.totals import sales_file_stream, stream_daily_totals, streamed_report, streamed_totals
@@ -61,5 +62,6 @@ def test_stream_in_several_batches_equals_batch_results_and_restarts(spark, smal
     expected_totals = rows_of(daily_quantities(sales))
     assert same_rows(rows_of(streamed_totals(spark, root)), expected_totals)
     assert same_rows(rows_of(streamed_report(spark, root)), rows_of(daily_revenue(products, sales)))
+    assert len(published_versions(spark, f"{root}/state")) == 1
     stream_daily_totals(sales_file_stream(spark, landing + "/feed"), root, products=products)
     assert same_rows(rows_of(streamed_totals(spark, root)), expected_totals)

@@ -8,7 +8,8 @@ import os
 import pytest
 
 from dailygrid import tasks
-from dailygrid.plans import checks, feed_profiles, report, summaries
+from dailygrid.plans import baskets, checks, drift, feed_profiles, gate, report, summaries
+from dailygrid.streaming import arrivals
 from tests.helpers import duckdb_rows, rows_of, same_rows
 
 CASES = [
@@ -49,6 +50,10 @@ CASES = [
     (tasks.rows_written, tasks.ROWS_WRITTEN_SQL),
     (tasks.rebuild_idempotence, tasks.REBUILD_IDEMPOTENCE_SQL),
     (tasks.revenue_full_refresh, tasks.REVENUE_FULL_REFRESH_SQL),
+    (tasks.report_drift_by_ingestion_cutoff, drift.REPORT_DRIFT_SQL),
+    (tasks.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (tasks.checked_revenue_publish, gate.CHECKED_REPORT_SQL),
+    (tasks.stream_late_arrivals, arrivals.ARRIVALS_SQL),
     (tasks.ingestion_day_replay, tasks.INGESTION_DAY_REPLAY_SQL),
     (tasks.streaming_daily_totals, tasks.STREAMING_DAILY_TOTALS_SQL),
     (tasks.streaming_revenue_report, tasks.STREAMING_REVENUE_REPORT_SQL),
