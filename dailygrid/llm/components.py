@@ -1,8 +1,9 @@
 """Connected components of a graph of links, by repeated contraction.
 
-In each pass every node points at the neighbour (or itself) that comes first in an order drawn
-anew for the pass, and the ends of all links move to what they point at. That shrinks chains as
-well as stars by a constant share, until no link is left. Every join is between links and a table
+In each pass every node points at the neighbour (or itself) that comes first in some order, and the
+ends of all links move to what they point at, until no link is left. Passes take turns between the
+order of the nodes, which resolves a group at once if all of it is linked to its smallest node, and
+an order drawn anew, which shrinks chains, too, by a constant share. Every join is between links and a table
 with one row per node, which Spark can split when a node has very many links.
 """
 
@@ -26,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         ends = edges.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("to"))
         ends = ends.union(edges.select("b", F.explode(F.array("a", "b"))))
-        first = F.min(F.struct(F.xxhash64("to", F.lit(turn)), "to"))["to"]
+        first = F.min(F.struct(F.xxhash64("to", F.lit(turn)), "to"))["to"] if turn % 2 else F.min("to")
         step = saved(ends.groupBy("node").agg(first.alias("to")), "steps")
         if turn:
             onward = step.select(F.col("node").alias("label"), "to")
@@ -52,3 +53,10 @@ def smallest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
         if np.array_equal(new, labels):
             return labels
         labels = new
+
+
+def smallest_node(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For rows joined by links left[i]-right[i], the smallest of the `nodes` that each row reaches."""
+    lowest, smallest = smallest_linked(len(nodes), left, right), nodes.copy()
+    np.minimum.at(smallest, lowest, nodes)
+    return smallest[lowest]

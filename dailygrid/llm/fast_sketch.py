@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailygrid.llm.blocks import by_unit, paired_blocks, pairs_within
-from dailygrid.llm.components import components, smallest_linked
+from dailygrid.llm.components import components, smallest_node
 from dailygrid.llm.shingles import mix, shingle_sets, sliced
 from dailygrid.llm.tables import saved
 
@@ -101,9 +101,9 @@ def _alike(least_share: float):
 
 def _links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """At most one link a row that joins the rows as all the given links do."""
-    lowest = smallest_linked(len(nodes), left, right)
-    joined = np.flatnonzero(nodes != nodes[lowest])
-    return pa.RecordBatch.from_arrays([pa.array(nodes[lowest[joined]]), pa.array(nodes[joined])], ["a", "b"])
+    smallest = smallest_node(nodes, left, right)
+    joined = nodes != smallest
+    return pa.RecordBatch.from_arrays([pa.array(smallest[joined]), pa.array(nodes[joined])], ["a", "b"])
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:

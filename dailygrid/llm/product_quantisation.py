@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailygrid.llm.blocks import by_unit, paired_blocks
-from dailygrid.llm.components import components, smallest_linked
+from dailygrid.llm.components import components, smallest_node
 from dailygrid.llm.tables import saved
 from dailygrid.llm.vectors import comparable, k_means, matrix, sample, squared_distances
 
@@ -99,10 +99,10 @@ def _linked(quantiser: Quantiser, similarity: float):
             cosine = (vectors[left] * vectors[right]).sum(1) / (np.linalg.norm(vectors[left], axis=1) * np.linalg.norm(vectors[right], axis=1))
             left, right = left[cosine >= similarity], right[cosine >= similarity]
             count = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-            lowest = smallest_linked(len(nodes), left, right)
+            smallest = smallest_node(nodes, left, right)
             some = np.flatnonzero(count)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[lowest[some]]), pa.array(nodes[some]), pa.array(count[some].astype(np.int64))], ["a", "b", "links"]
+                [pa.array(smallest[some]), pa.array(nodes[some]), pa.array(count[some].astype(np.int64))], ["a", "b", "links"]
             )
 
     return compare
