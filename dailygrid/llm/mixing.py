@@ -1,11 +1,11 @@
 """Mixing sources to target weights with fixed-length blocks and pseudorandom permutations.
 
-The words of a source, in document order, form blocks of `block_words`. Output shards have a fixed
+The words of a source, document after document, form blocks of `block_words`. Output shards have a fixed
 number of slots, and each draws how many slots every source gets: the shards' counts are multinomial
 draws, given that they add up to the sources' targets. A source's slots over all shards are numbered,
 and a pseudorandom permutation of its block numbers says which block a slot holds; a source that is
-repeated gets another permutation for each repetition. No step depends on the order of rows or
-tasks, so every run gives the same mix.
+repeated gets another permutation for each repetition. No step depends on the order of rows, on
+tasks or on how the input is split, so every run gives the same mix on any cluster.
 """
 
 from __future__ import annotations
@@ -92,11 +92,14 @@ def mixed(
     """
     spark = docs.sparkSession
     counted = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+        F.col("doc_id").cast("long").alias("doc_id"),
+        "source",
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("text").alias("print"),
     )
     counted = saved(counted.withColumn("row", F.monotonically_increasing_id()), "sizes")
     totals = counted.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    totals = totals.join(weights.select(F.col("source").alias("s"), "weight"), F.col("source").eqNullSafe(F.col("s")), "left").drop("s").toPandas()
+    totals = totals.join(weights.select(F.col("source").alias("s"), "weight"), F.col("source").eqNullSafe(F.col("s")), "left").drop("s").orderBy(F.asc_nulls_last("source")).toPandas()
     sizes, shares = totals["source_size"].to_numpy(np.int64), totals["weight"].fillna(0).to_numpy(float)
     totals = totals.assign(target=targets(np.where(shares > 0, sizes, 0), np.maximum(shares, 1e-12), most_times), number=range(len(totals)), buckets=totals["rows"] // BUCKET_ROWS + 1)
     blocks = -(-sizes // block_words)
@@ -122,15 +125,15 @@ def mixed(
     kinds = "source string, source_size long, target double, number long, buckets long"
     named = spark.createDataFrame([(None if s != s else s, *r) for s, *r in totals[["source", "source_size", "target", "number", "buckets"]].itertuples(index=False)], kinds)
     placed = counted.join(F.broadcast(named.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    placed = placed.withColumn("bucket", F.pmod(F.xxhash64("row"), "buckets"))
+    placed = placed.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "print"), "buckets"))
     # Running sums in two steps, within buckets of bounded size and over buckets, so that a source may be of any size.
     sums = placed.groupBy("number", "bucket").agg(F.sum("size").alias("bucket_size"))
     earlier = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("number", "bucket", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)).alias("bucket_start"))
-    within = Window.partitionBy("number", "bucket").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("number", "bucket").orderBy("doc_id", "print").rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.withColumn("end", F.sum("size").over(within)).join(sums, ["number", "bucket"])
     begin = F.col("bucket_start") + F.col("end") - F.col("size")
-    placed = saved(placed.withColumn("begin", begin).drop("end", "bucket", "buckets", "bucket_start"), "placed")
+    placed = saved(placed.withColumn("begin", begin).drop("end", "print", "bucket", "buckets", "bucket_start"), "placed")
 
     last = F.floor((F.col("begin") + F.col("size") - 1) / block_words)
     parts = placed.where("size > 0").select("number", "row", "begin", "size", F.explode(F.sequence(F.floor(F.col("begin") / block_words), last)).alias("block"))

@@ -119,7 +119,9 @@ def test_mix_is_near_its_targets_and_repeats(spark, odd_docs):
         own = [r for r in rows if r.source == source]
         assert abs(sum(r.taken for r in own) - own[0].target) <= 0.02 * own[0].target + 16
     assert slots.agg(F.sum("words")).first()[0] == sum(r.taken for r in rows)
-    assert rows == mixing.mixed(odd_docs, weights, block_words=16, shard_slots=64)[0].orderBy("row").collect()
+    # Another order and split of the same rows, as on a larger cluster, changes nothing.
+    again = mixing.mixed(odd_docs.orderBy(F.desc("doc_id")).repartition(5), weights.orderBy("weight"), block_words=16, shard_slots=64)[0]
+    assert sorted(map(str, again.drop("row").collect())) == sorted(map(str, documents.drop("row").collect()))
 
 
 def test_targets_stop_at_three_times_the_size():
