@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 from dailygrid.llm.vectors import comparable, matrix, sample, squared_distances
 
 PIVOTS, PREFIX = 256, 96
-SEGMENT_ROWS, QUERY_ROWS = 1024, 1024
+LEAST_SEGMENT_ROWS, MOST_SEGMENT_ROWS, QUERY_ROWS = 1024, 16384, 8192
+
+
+def segment_size(rows: int) -> int:
+    """Rows of an index segment: growing with the root of the index, so queries go to fewer segments, and bounded."""
+    return min(MOST_SEGMENT_ROWS, max(LEAST_SEGMENT_ROWS, round(8 * rows**0.5)))
 
 
 def spread_pivots(rows: np.ndarray, count: int) -> np.ndarray:
@@ -61,7 +66,7 @@ def nearest_neighbours(
     prefix: int = PREFIX,
     rerank_share: float = 0.15,
     rerank_within: float = 0.4,
-    segment_rows: int = SEGMENT_ROWS,
+    segment_rows: int | None = None,
     query_rows: int = QUERY_ROWS,
 ) -> DataFrame:
     """query_id, rank, vec_id and score: the `k` nearest vectors found for each query.
@@ -69,12 +74,15 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`; a query never finds its own vec_id. Ties go to the
     smaller vec_id. Vectors that are null, zero, not finite or of an unusual length, and rows
     without vec_id, take no part; repeated rows count once. The pivots come from a
-    sample of at most 8 * `pivots` vectors picked by hash; every vector is indexed.
+    sample of at most 8 * `pivots` vectors picked by hash; every vector is indexed. Each segment
+    meets each block of `query_rows` queries in one task; `segment_rows` defaults to `segment_size`.
     """
     rows = comparable(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where("vec_id is not null")).distinct()
     asked = comparable(queries.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where("vec_id is not null")).distinct()
     centres = spread_pivots(sample(rows, "vec_id", 8 * pivots), pivots)
-    segments, blocks = -(-rows.count() // segment_rows) or 1, -(-asked.count() // query_rows) or 1
+    indexed = rows.count()
+    segment_rows = segment_rows or segment_size(indexed)
+    segments, blocks = -(-indexed // segment_rows) or 1, -(-asked.count() // query_rows) or 1
 
     def search(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
