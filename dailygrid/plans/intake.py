@@ -59,6 +59,12 @@ def accepted_paths(spark: SparkSession, paths: str | Sequence[str], kind: str) -
     return sorted(r["file_path"] for r in verdicts.select("file_path").collect())
 
 
+def accepted_records(spark: SparkSession, paths: str | Sequence[str], kind: str) -> DataFrame:
+    """Typed table of ``kind`` from its accepted files; their verdicts are the only validation pass."""
+    raw = read_csv_by_header(spark, accepted_paths(spark, paths, kind), REQUIRED[kind])
+    return typed_fields(raw, kind).select(*REQUIRED[kind])
+
+
 def drop_errors(spark: SparkSession, drop: Drop) -> DataFrame:
     """Every rejected (source_file, field, value) of the drop, with the records carrying it."""
     frames = []
@@ -132,8 +138,8 @@ def accepted_revenue(
     end: date | str = DEFAULT_END,
 ) -> DataFrame:
     """The daily revenue report over the accepted product and sales files only."""
-    products = read_typed_csv(spark, accepted_paths(spark, drop["product"], "product"), "product")
-    sales = read_typed_csv(spark, accepted_paths(spark, drop["sales"], "sales"), "sales")
+    products = accepted_records(spark, drop["product"], "product")
+    sales = accepted_records(spark, drop["sales"], "sales")
     return daily_revenue(products, sales, start, end)
 
 

@@ -13,9 +13,10 @@ another order would be read silently wrong.  So reading happens in two steps:
    position in that layout, and the scans are unioned by name.
 
 Values stay raw text until strict typing (``dailygrid.functions.parsing``)
-flags every value that breaks the rules; nothing is coerced.  ``multiLine`` is
-on so quoted newlines survive; it keeps each file in one task, so parallelism
-comes from the number of files.
+flags every value that breaks the rules; nothing is coerced.  By default quoted
+newlines survive, which keeps each file in one task, so parallelism comes from the
+number of files.  For large files known to have no newline inside a field, pass
+``multi_line=False``: Spark then splits each file over many tasks.
 """
 
 from __future__ import annotations
@@ -54,7 +55,6 @@ REQUIRED: dict[str, tuple[str, ...]] = {"product": PRODUCT_COLUMNS, "sales": SAL
 
 CSV_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "escape": '"',
     "quote": '"',
     "encoding": "UTF-8",
@@ -68,7 +68,7 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def list_files(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str]]:
+def list_files(spark: SparkSession, paths: Sequence[str], only_empty: bool = False) -> list[tuple[str, str]]:
     """(path, name) of every visible file under ``paths``, as Spark's file index lists them.
 
     Listed with Hadoop's ``FileSystem`` (as Spark's own file index does), so that
@@ -86,7 +86,7 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str
         statuses = fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]
         for status in statuses:
             name = status.getPath().getName()
-            if status.isFile() and not name.startswith((".", "_")):
+            if status.isFile() and not name.startswith((".", "_")) and not (only_empty and status.getLen()):
                 found.append((fs.makeQualified(status.getPath()).toString(), name))
     return sorted(found)
 
@@ -101,7 +101,8 @@ def csv_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
     ``header`` is NULL for an empty file.  The first line comes from the text
     source, where the split starting at byte 0 of a file holds its header as
-    its first row.
+    its first row.  The files are looked at once: the result is a small local
+    table with a row for each file, like Spark's own file index.
     """
     paths = _as_list(paths)
     files = spark.createDataFrame(list_files(spark, paths), "file_path string, source_file string")
@@ -120,9 +121,10 @@ def csv_headers(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     # A comma separates names only where an even number of quotes follows it.
     names = F.split(F.regexp_replace(F.col("_first"), "^\ufeff", ""), ',(?=(?:[^"]*"[^"]*")*[^"]*$)')
     header = F.transform(names, lambda n: F.replace(F.regexp_replace(n, '^"|"$', ""), F.lit('""'), F.lit('"')))
-    return files.join(first_lines, "file_path", "left").select(
+    found = files.join(first_lines, "file_path", "left").select(
         "file_path", "source_file", F.when(F.col("_first").isNotNull(), header).alias("header")
     )
+    return spark.createDataFrame(found.collect(), found.schema)
 
 
 def missing_columns(headers: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -144,7 +146,7 @@ def _raise_missing(headers: DataFrame, required: Sequence[str]) -> None:
 
 
 def _read_layouts(
-    spark: SparkSession, headers: DataFrame, required: Sequence[str]
+    spark: SparkSession, headers: DataFrame, required: Sequence[str], multi_line: bool
 ) -> DataFrame:
     """Union of one native CSV scan per header layout, required fields as raw text."""
     layouts = (
@@ -158,7 +160,7 @@ def _read_layouts(
         names = list(layout["header"])
         positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
         scanned = (
-            spark.read.options(**CSV_OPTIONS)
+            spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
             .option("enforceSchema", "true")
             .schema(positional)
             .csv(list(layout["files"]))
@@ -187,7 +189,11 @@ def _read_layouts(
 
 
 def read_csv_by_header(
-    spark: SparkSession, paths: str | Sequence[str], required: Sequence[str], with_path: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    required: Sequence[str],
+    with_path: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Raw text of the required columns of every record, bound by each file's header.
 
@@ -199,7 +205,7 @@ def read_csv_by_header(
     """
     headers = csv_headers(spark, paths)
     _raise_missing(headers, required)
-    records = _read_layouts(spark, headers, required)
+    records = _read_layouts(spark, headers, required, multi_line)
     return records if with_path else records.drop("file_path")
 
 
@@ -252,28 +258,34 @@ def _raise_first_error(errors: DataFrame) -> None:
         )
 
 
-def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], kind: str) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, paths: str | Sequence[str], kind: str, multi_line: bool = True
+) -> DataFrame:
     """Typed table of ``kind`` from CSV files, after a validation pass over every record.
 
     The first rejected value found fails the read, naming file, field and value.
     """
-    raw = read_csv_by_header(spark, paths, REQUIRED[kind])
+    raw = read_csv_by_header(spark, paths, REQUIRED[kind], multi_line=multi_line)
     _raise_first_error(parse_errors(raw, kind))
     return typed_fields(raw, kind).select(*REQUIRED[kind])
 
 
-def read_products_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_products_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
     """Typed product table: sku_id, sku_description, price, insert_timestamp_utc."""
-    return read_typed_csv(spark, paths, "product")
+    return read_typed_csv(spark, paths, "product", multi_line)
 
 
-def read_sales_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_sales_csv(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
     """Typed sales table: sku_id, order_id, sales, orderdate_utc, insert_timestamp_utc."""
-    return read_typed_csv(spark, paths, "sales")
+    return read_typed_csv(spark, paths, "sales", multi_line)
 
 
 def file_verdicts(
-    spark: SparkSession, paths: str | Sequence[str], kind: str, with_path: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    kind: str,
+    with_path: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Per file: kind, data records, rejected values and whether the file is accepted.
 
@@ -285,7 +297,7 @@ def file_verdicts(
     required = REQUIRED[kind]
     headers = csv_headers(spark, paths)
     complete = headers.join(missing_columns(headers, required), ["file_path", "source_file"], "left_anti")
-    raw = _read_layouts(spark, complete, required)
+    raw = _read_layouts(spark, complete, required, multi_line)
     per_file = typed_fields(raw, kind).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("records"), F.sum("_bad_values").alias("_values_bad")
     )

@@ -5,7 +5,8 @@ out, so every file reaches exactly one micro-batch, also after a restart.  Each
 micro-batch judges its files with the batch intake (header binding and strict
 typing) and publishes their verdicts as a version named by the batch id, so a
 replayed batch is not judged twice.  Rejected files are recorded with their bad
-values in a quarantine table; nothing is moved or deleted.
+values in a quarantine table; nothing is moved or deleted.  File streams pass over
+empty files, so these are judged when the stream has caught up.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dailygrid.plans.intake import drop_errors
 from dailygrid.plans.publish import has_version, publish, published_versions, version_name
-from dailygrid.sources.csv import decoded, file_verdicts
+from dailygrid.sources.csv import decoded, file_verdicts, list_files
 
 
 def stream_drop_verdicts(
@@ -52,12 +53,17 @@ def stream_drop_verdicts(
         .start()
     )
     query.awaitTermination()
+    empty = [path for path, _ in list_files(spark, [folder], only_empty=True)]
+    if empty:
+        publish(file_verdicts(spark, empty, kind), f"{root}/empty")
     return root
 
 
 def streamed_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """All verdicts published by a stream run at ``root``, one row per file."""
-    versions = published_versions(spark, f"{root}/verdicts")
-    if not versions:
+    found = [f"{root}/verdicts/{v}" for v in published_versions(spark, f"{root}/verdicts")]
+    # Each run lists all empty files anew, so only the last list counts.
+    found += [f"{root}/empty/{v}" for v in published_versions(spark, f"{root}/empty")[-1:]]
+    if not found:
         raise FileNotFoundError(f"{root}: no verdicts yet")
-    return spark.read.parquet(*[f"{root}/verdicts/{v}" for v in versions])
+    return spark.read.parquet(*found)

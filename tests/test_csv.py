@@ -7,11 +7,12 @@ from datetime import datetime
 import pytest
 
 from dailygrid.plans import intake
+from dailygrid.plans.intake import csv_report_job, drop_errors, drop_verdicts, load_tables, read_loaded
+from dailygrid.plans.publish import read_published
+from dailygrid.schemas import SALES_COLUMNS
 from dailygrid.sources import csv
-
-from dailygrid.plans.intake import drop_errors, drop_verdicts, load_tables, read_loaded
 from dailygrid.sources.csv import read_csv_by_header, read_products_csv, read_sales_csv
-from dailygrid.schemas import SALES_COLUMNS
+from dailygrid.streaming.intake import stream_drop_verdicts, streamed_verdicts
 from tests.helpers import rows_of
 
 SALES_HEADER = "sku_id,order_id,sales,orderdate_utc,insert_timestamp_utc,channel\n"
@@ -122,3 +123,47 @@ def test_quoted_header_names_spaces_in_paths_and_equal_names(spark, tmp_path):
     assert intake.read_loaded(spark, tables["sales"], "sales").count() == 2
     none = intake.load_tables(spark, {"product": []}, str(tmp_path / "none"))
     assert intake.read_loaded(spark, none["product"], "product").count() == 0
+
+
+def test_csv_report_is_published_and_survives_a_bad_drop(spark, folder):
+    # Made-up drops: product 10 sells 3 units on the first day, after a correction; product 2 doesn't sell.
+    products = write(folder, "p.csv", "sku_id,sku_description,price,insert_timestamp_utc\n2,Cup,1.5,\n10,Mug,2.5,\n")
+    sales = write(
+        folder,
+        "s.csv",
+        SALES_HEADER
+        + "10,O-1,9,2025-01-01,2025-01-01T10:00:00Z,web\n10,O-1,1,2025-01-01,2025-01-02T10:00:00Z,web\n"
+        + "10,O-2,2,2025-01-01,2025-01-01T10:00:00Z,web\n10,O-3,5,2025-01-03,2025-01-03T10:00:00Z,web\n",
+    )
+    root, first, second = folder + "/report", datetime(2025, 1, 1).date(), datetime(2025, 1, 2).date()
+    expected = [("10", first, 2.5, 3, 7.5), ("10", second, 2.5, 0, 0.0), ("2", first, 1.5, 0, 0.0), ("2", second, 1.5, 0, 0.0)]
+    assert csv_report_job(spark, products, sales, root, first, second) == 4
+    assert sorted(r[:5] for r in rows_of(read_published(spark, root))) == expected
+    bad = write(folder, "late.csv", SALES_HEADER + "10,O-4,1.0,2025-01-01,,web\n")
+    with pytest.raises(ValueError, match="late.csv: field sales"):
+        csv_report_job(spark, products, [sales, bad], root, first, second)
+    assert sorted(r[:5] for r in rows_of(read_published(spark, root))) == expected
+
+
+def test_files_without_newlines_in_fields_can_be_split(spark, folder):
+    lines = "".join(f"{i},O-{i},1,2025-01-05,,web\n" for i in range(2000))
+    path = write(folder, "long.csv", SALES_HEADER + lines)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        rows = read_sales_csv(spark, path, multi_line=False)
+        assert rows.rdd.getNumPartitions() > 1
+        assert sorted(r.sku_id for r in rows.collect()) == list(range(2000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_streamed_verdicts_cover_empty_files_once(spark, folder):
+    landing = folder + "/landing"
+    write(landing, "good.csv", SALES_HEADER + "7,O-1,3,2025-01-05,,web\n")
+    write(landing, "empty.csv", "")
+    for _ in range(2):
+        stream_drop_verdicts(spark, landing, "sales", folder + "/out")
+        found = {r.source_file: r.accepted for r in streamed_verdicts(spark, folder + "/out").collect()}
+        assert found == {"good.csv": True, "empty.csv": False}
+    assert streamed_verdicts(spark, folder + "/out").count() == 2
