@@ -124,9 +124,8 @@ def near_duplicates(
     links, but name no component.
 
     `lists` defaults to a quarter of the square root of the number of distinct vectors. `margin`
-    is how far beyond a list's border a vector may lie and still visit it. With the distance that
-    belongs to `similarity` no pair can be missed. The default is half of that: a pair's difference
-    would have to point straight across the border to be missed.
+    is how far beyond a list's border a vector may lie and still visit it. It defaults to the distance
+    that belongs to `similarity`, so that no pair can be missed; a smaller one loses links across borders.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
     valid = comparable(rows.where("label is not null"))
@@ -138,7 +137,7 @@ def near_duplicates(
     if len(fitted):
         count = lists or max(1, round(same.count() ** 0.5 / 4))
         quantiser = Quantiser(fitted / np.linalg.norm(fitted, axis=1)[:, None], count)
-        reach = (2 - 2 * similarity) ** 0.5 / 2 if margin is None else margin
+        reach = max(0.0, 2 - 2 * similarity) ** 0.5 + 1e-6 if margin is None else margin
         listed = same.select("node", "label", "copies", "embedding").mapInArrow(
             _listed(quantiser, reach), "node long, label string, copies long, embedding array<double>, list long, at_home boolean, codes binary"
         )

@@ -34,12 +34,19 @@ def test_near_copies_equal_brute_force(odd_vectors):
     lowest = smallest_linked(len(rows), left, right)
     links = np.bincount(left, minlength=len(rows)) + np.bincount(right, minlength=len(rows))
     expected = {rows[i][0]: (links[i], rows[lowest[i]][0]) for i in range(len(rows))}
-    # With the full margin no pair can be missed.
-    found = product_quantisation.near_duplicates(odd_vectors, lists=5, margin=0.2, block_rows=16).collect()
+    found = product_quantisation.near_duplicates(odd_vectors, lists=5, block_rows=16).collect()
     assert len(found) == 406 and links.sum() > 0
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected | {i: (0, i) for i in range(400, 405)}
 
 
+def test_links_across_list_borders_are_found(spark):
+    angles = np.random.default_rng(2).uniform(0, 2 * np.pi, 300)
+    units = np.stack([np.cos(angles), np.sin(angles)], 1)
+    vectors = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    links = (units @ units.T >= 0.98).sum(1) - 1
+    assert {r.vec_id: r.n_links for r in product_quantisation.near_duplicates(vectors, lists=8).collect()} == dict(enumerate(links))
+
+
 def test_nearest_neighbours_against_brute_force(odd_vectors):
     found = {}
     for row in permutation_index.nearest_neighbours(odd_vectors, odd_vectors.where("vec_id % 20 = 0"), segment_rows=128).collect():
