@@ -1,7 +1,7 @@
 """URL filtering by path templates, with DataFrame operations only.
 
-Each host has a tree of path segments. A segment that few of its siblings' URLs use is variable and
-becomes a wildcard. A branch whose share of blocked URLs doesn't differ from its siblings' beyond
+Each host has a tree of path segments. A segment with few URLs of its own is variable and becomes a
+wildcard, mostly among siblings that are as rare; one with enough URLs stays, however large its host. A branch whose share of blocked URLs doesn't differ from its siblings' beyond
 chance is merged into the wildcard as well. What is left are templates such as `/en/*`. A template
 is rejected if most of its labelled URLs are blocked; with few labels, the same template on all
 hosts, and then all URLs, fill in.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dailygrid.llm.tables import saved
 
-DEPTH, LEAST_SHARE, LEAST_URLS, DIFFERENT, PRIOR_URLS = 3, 0.02, 3, 2.0, 5.0
+DEPTH, LEAST_SHARE, LEAST_URLS, ENOUGH_URLS, DIFFERENT, PRIOR_URLS = 3, 0.02, 3, 100, 2.0, 5.0
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 Rule = tuple[str, str, str]
@@ -63,12 +63,14 @@ def judged(pages: DataFrame, rules: Sequence[Rule], depth: int = DEPTH) -> DataF
     for level in range(depth):
         segment = F.get("segments", F.lit(level))
         branches = tree.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(*sums)
-        parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("urls", "labelled", "blocked")])
+        rare = F.count_if(F.col("urls") < LEAST_URLS) / F.count("*")
+        parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("urls", "labelled", "blocked")], rare.alias("rare"))
         others, other_blocked = F.col("all_labelled") - F.col("labelled"), F.col("all_blocked") - F.col("blocked")
         share = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
         gap = F.abs((F.col("blocked") + share) / (F.col("labelled") + 1) - (other_blocked + share) / (others + 1))
         noise = F.sqrt(share * (1 - share) * (1 / (F.col("labelled") + 1) + 1 / (others + 1)))
-        steady = (F.col("urls") >= LEAST_URLS) & (F.col("urls") >= LEAST_SHARE * F.col("all_urls"))
+        common = (F.col("urls") >= LEAST_SHARE * F.col("all_urls")) | (F.col("rare") <= 0.5)
+        steady = (F.col("urls") >= ENOUGH_URLS) | (F.col("urls") >= LEAST_URLS) & common
         alike = (F.col("labelled") > 0) & (others > 0) & (gap < DIFFERENT * noise)
         kept = branches.join(parents, ["host", "template"]).where(steady & ~alike).select("host", "template", "segment", F.lit(True).alias("own"))
         kept = saved(kept, "branches")  # both sides of the join are stored, so Spark can split a large host

@@ -100,3 +100,13 @@ def test_url_rules_and_templates(spark):
     ]
     assert {rows[i].verdict for i in range(39, 69)} == {"block"} and {rows[i].verdict for i in range(69, 99)} == {"allow"}
     assert url_templates.judged(pages.limit(0), jobs.URL_RULES).count() == 0
+
+
+def test_sections_of_large_hosts_keep_their_templates(spark):
+    urls = [f"http://shop.net/fr/{i}" for i in range(300)] + [f"http://large.org/fr/{i}" for i in range(120)] + [f"http://large.org/{i}/x" for i in range(9000)]
+    urls += [f"http://equal.org/part{i % 60}/{i}" for i in range(600)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {r.page_id: r for r in url_templates.judged(pages, jobs.URL_RULES).collect()}
+    assert {(rows[i].template, rows[i].verdict) for i in range(300, 420)} == {("/fr/*", "block")}
+    assert {rows[i].template for i in range(420, 9420)} == {"/*/x"}
+    assert {rows[i].template for i in range(9420, 10020)} == {f"/part{i}/*" for i in range(60)}
