@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from dailygrid.llm import fast_sketch, jobs, language, mixing, severity
 from dailygrid.llm.tables import read, saved
 
+NUMBER = "row_number"
+
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; those without any letters go."""
@@ -31,15 +33,22 @@ def civil(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: five-word shingles, similarity of 0.8 or more.
 
-    Of rows with the same doc_id one stays. Rows without doc_id can't be told apart and go.
+    Rows are told apart by their text alone, so doc_id may be null or repeated. The smallest doc_id
+    of a group stays.
     """
-    kept = fast_sketch.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    rows = _numbered(docs)
+    found = fast_sketch.near_duplicates(rows.select(F.col(NUMBER).alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias(NUMBER), "component_id").join(rows.select(NUMBER, "doc_id"), NUMBER)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", NUMBER))[NUMBER]
+    kept = found.groupBy("component_id").agg(first.alias(NUMBER)).select(NUMBER)
+    return rows.join(kept, NUMBER, "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The texts that a mix of the sources by weight takes; some are repeated, some cut."""
-    taken = mixing.taken_texts(docs, mixing.mixed(docs, jobs.source_weights(docs))[0])
+    rows = _numbered(docs)
+    documents, _ = mixing.mixed(rows, jobs.source_weights(docs), number=NUMBER)
+    taken = mixing.taken_texts(rows, documents, number=NUMBER).select(*docs.columns)
     return taken.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -64,6 +73,11 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, tables_dir)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number each, stored so that every later read sees the same numbers."""
+    return saved(docs.withColumn(NUMBER, F.monotonically_increasing_id()), "numbered")
+
+
 def _where(docs: DataFrame, judge: Callable[[DataFrame, list[str]], DataFrame], keeps: Column) -> DataFrame:
     """The rows of `docs` whose text `judge` finds to be worth keeping, without moving them."""
     own = [f"column_{i}" for i in range(len(docs.columns))]

@@ -76,7 +76,13 @@ def shard_counts(slots: np.ndarray, shard: int, shards: int, shard_slots: int, s
 
 
 def mixed(
-    docs: DataFrame, weights: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, most_times: int = MOST_TIMES, seed: int = 7
+    docs: DataFrame,
+    weights: DataFrame,
+    block_words: int = BLOCK_WORDS,
+    shard_slots: int = SHARD_SLOTS,
+    most_times: int = MOST_TIMES,
+    seed: int = 7,
+    number: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Which words a mix takes, and how it arranges them.
 
@@ -88,7 +94,8 @@ def mixed(
     Returns (documents, slots). `documents` has a row for each row of `docs`: row (a number),
     doc_id, source, size, source_size, target, taken, and spans: an array of (start, words, times)
     in words. `slots` has shard, slot, row, start and words: the parts of documents in each slot,
-    in order. A null text has no words.
+    in order. A null text has no words. `number` names a column of `docs` with a distinct number for
+    each row, which `row` then is.
     """
     spark = docs.sparkSession
     counted = docs.select(
@@ -96,8 +103,9 @@ def mixed(
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("text").alias("print"),
+        (F.col(number) if number else F.monotonically_increasing_id()).alias("row"),
     )
-    counted = saved(counted.withColumn("row", F.monotonically_increasing_id()), "sizes")
+    counted = saved(counted, "sizes")
     totals = counted.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     totals = totals.join(weights.select(F.col("source").alias("s"), "weight"), F.col("source").eqNullSafe(F.col("s")), "left").drop("s").orderBy(F.asc_nulls_last("source")).toPandas()
     sizes, shares = totals["source_size"].to_numpy(np.int64), totals["weight"].fillna(0).to_numpy(float)
@@ -149,12 +157,13 @@ def mixed(
     return documents, held.join(parts, ["number", "block"]).select("shard", "slot", "row", "start", "words")
 
 
-def taken_texts(docs: DataFrame, documents: DataFrame) -> DataFrame:
+def taken_texts(docs: DataFrame, documents: DataFrame, number: str | None = None) -> DataFrame:
     """The texts that a mix takes, as rows with the columns of `docs`.
 
     A document whose words are all taken once comes out whole; one that is repeated comes out
     several times, and of one that is taken in part each run of taken words is a row. Text
-    between two words of a run stays as it is. doc_id has to be unique and not null in `docs`.
+    between two words of a run stays as it is. Rows are found by `number` if the mix was made with it;
+    otherwise doc_id has to be unique and not null in `docs`.
     """
     columns = docs.columns
 
@@ -177,5 +186,6 @@ def taken_texts(docs: DataFrame, documents: DataFrame) -> DataFrame:
             taken = batch.take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else taken[c] for c in columns], columns)
 
-    chosen = documents.where("taken > 0").select("doc_id", "spans")
-    return docs.join(chosen, "doc_id").select(*columns, "spans").mapInArrow(cut, docs.schema)
+    key = number or "doc_id"
+    chosen = documents.where("taken > 0").select(F.col("row" if number else "doc_id").alias(key), "spans")
+    return docs.join(chosen, key).select(*columns, "spans").mapInArrow(cut, docs.schema)

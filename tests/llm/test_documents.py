@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dailygrid.llm import fast_sketch, jobs, language, mixing, packing, severity, token_counts
 from dailygrid.llm.tables import tokenizer_path
 
@@ -142,6 +143,17 @@ def test_taken_texts_have_the_words_that_the_mix_counts(spark):
     assert counts == {r.doc_id: r.taken for r in documents.collect() if r.taken}
 
 
+def test_pipeline_keeps_texts_that_are_no_copies(spark):
+    texts = [" ".join(f"d{i}w{j}" for j in range(30)) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (3, texts[3]), (None, texts[4]), (9, texts[5]), (10, None)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.distinct(spark, docs, "")
+    expected = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (3, texts[3]), (8, texts[4]), (9, texts[5]), (10, None)]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, expected))
+    taken = corpus_pipeline.mixed(spark, kept, "").collect()
+    assert sorted(map(str, ((r.doc_id, r.text) for r in taken))) == sorted(map(str, expected[:-1]))
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     found = jobs.document_languages(spark, tables).join(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang"), "doc_id")
