@@ -3,8 +3,10 @@
 A page is read as a stream of text blocks, each with the path of elements that it lies in. A
 wrapper is a regular expression without unions over such paths. It starts as the stream of one
 page, with repeated runs folded into groups, and is aligned with further pages of the host: parts
-that only one side has become optional, and a text that differs between pages becomes a slot. What
-stays the same on all pages belongs to the template. The slots of the article are its main text.
+that only one side has become optional, and a text that differs between pages becomes a slot. A text
+that stays the same belongs to the template if all pages of the host have few distinct texts in its
+place. Tags and names tell the article from menus and the like; without the texts of the template,
+it is the main text.
 """
 
 from __future__ import annotations
@@ -18,12 +20,12 @@ from difflib import SequenceMatcher
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_hexdigest
+from xxhash import xxh3_64_intdigest
 
 from dailygrid.llm.shingles import sliced
 from dailygrid.llm.tables import saved
 
-SAMPLE_PAGES, LONGEST_GROUP, TEMPLATE_PAGES = 12, 8, 4
+SAMPLE_PAGES, LONGEST_GROUP, TEMPLATE_PAGES, LEAST_OWN = 12, 8, 4, 0.1
 TEMPLATE, OTHER, ARTICLE = 0, 1, 2
 
 # Elements whose content is raw text, and not text of the page.
@@ -116,22 +118,34 @@ def aligned(wrapper: list[dict], page: list[dict]) -> list[dict]:
     return merged
 
 
-def infer(streams: list[list[tuple[str, str]]]) -> dict[str, int]:
-    """For each path of the wrapper that fits all streams: ARTICLE, OTHER or TEMPLATE text."""
+def fixed_texts(streams: list[list[tuple[str, int]]]) -> list[tuple[str, int]]:
+    """(path, text) of what never varies in the wrapper that fits all streams."""
+    if len(streams) < TEMPLATE_PAGES:
+        return []
     wrapper = folded(streams[0])
     for stream in streams[1:]:
         wrapper = aligned(wrapper, folded(stream))
     slots = {part["paths"][0] for part in wrapper if part["text"] is None or part["optional"]}
-    kinds = {}
-    for path in (part["paths"][0] for part in wrapper):
-        fixed = len(streams) >= TEMPLATE_PAGES and path not in slots
-        kinds[path] = ARTICLE if in_article(path) else OTHER if is_content(path) and not fixed else TEMPLATE
-    return kinds
+    return sorted({(part["paths"][0], part["text"]) for part in wrapper if part["paths"][0] not in slots})
 
 
-def main_blocks(found: list[tuple[str, str]], kinds: dict[str, int]) -> list[str]:
-    """The texts of a page's article or, if it has none, of all that isn't part of the template."""
-    best = max((kinds[path] for path, _ in found), default=TEMPLATE)
+def fingerprint(*parts: str) -> int:
+    return xxh3_64_intdigest("\0".join(parts)) - (1 << 63)
+
+
+def main_blocks(found: list[tuple[str, str]], template: set[int]) -> list[str]:
+    """The texts of a page's article or, if it has none, of all content, without those of the template.
+
+    Where next to nothing would be left, the pages of the host are copies, and the page keeps all.
+    """
+    own = _content([block for block in found if fingerprint(*block) not in template]) if template else []
+    whole = _content(found)
+    return own if sum(map(len, own)) >= LEAST_OWN * sum(map(len, whole)) else whole
+
+
+def _content(found: list[tuple[str, str]]) -> list[str]:
+    kinds = {path: ARTICLE if in_article(path) else OTHER if is_content(path) else TEMPLATE for path, _ in found}
+    best = max(kinds.values(), default=TEMPLATE)
     return [text for path, text in found if best > TEMPLATE and kinds[path] == best]
 
 
@@ -160,24 +174,29 @@ def host_of(url: Column) -> Column:
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's blocks as JSON, with a fingerprint in place of each text."""
     for batch in sliced(batches, "html"):
-        streams = [json.dumps([(p, xxh3_64_hexdigest(t)) for p, t in blocks(page)]) if page else None for page in batch["html"].to_pylist()]
+        streams = [json.dumps([(p, fingerprint(p, t)) for p, t in blocks(page)]) if page else None for page in batch["html"].to_pylist()]
         yield pa.RecordBatch.from_arrays([batch["host"], batch["place"], pa.array(streams, pa.string())], ["host", "place", "stream"])
 
 
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints of the path and of the text of each block."""
+    for batch in sliced(batches, "html"):
+        found = [(row, fingerprint(p), fingerprint(p, t)) for row, page in enumerate(batch["html"].to_pylist()) for p, t in blocks(page)]
+        row, path, text = (pa.array([f[i] for f in found], pa.int64()) for i in range(3))
+        yield pa.RecordBatch.from_arrays([batch["host"].take(row), path, text], ["host", "path", "text"])
+
+
 def _inferred(group: pa.Table) -> pa.Table:
-    streams = [json.loads(s) for s in sorted(group["stream"].to_pylist())]
-    return pa.table({"of_host": group["host"].slice(0, 1), "wrapper": [json.dumps(infer(streams))]})
+    fixed = fixed_texts([json.loads(s) for s in sorted(group["stream"].to_pylist())])
+    paths, texts = pa.array([fingerprint(p) for p, _ in fixed], pa.int64()), pa.array([t for _, t in fixed], pa.int64())
+    return pa.table({"host": pa.array([group["host"][0].as_py()] * len(fixed), pa.string()), "path": paths, "text": texts})
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "html"):
         texts = []
-        for page, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist(), strict=True):
-            found = blocks(page) if page else []
-            main = json.loads(wrapper) if wrapper else {}
-            if any(path not in main for path, _ in found):
-                main = infer([found]) | main
-            texts.append("\n\n".join(main_blocks(found, main)))
+        for page, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True):
+            texts.append("\n\n".join(main_blocks(blocks(page) if page else [], set(template or []))))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -186,14 +205,17 @@ def main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
 
     White space inside a block becomes one space, and blocks are joined by an empty line. Null and
     empty pages have an empty text. A host's wrapper is inferred from at most `sample_pages` of its
-    pages; parts of a page that the wrapper doesn't know are judged by the page alone. Pages
-    without a host share a wrapper.
+    pages. What is fixed in it is dropped, wherever that very text stands in its place, if the place
+    has at least TEMPLATE_PAGES blocks for each distinct text over all pages of the host. Pages without
+    a host share a wrapper.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     rows = rows.withColumn("host", host_of(F.col("url")))
     # One page for each place, chosen by fingerprint before rows are shuffled, so a large host costs no more than others.
     placed = rows.where("html <> ''").select("host", "html", F.pmod(F.xxhash64("html"), F.lit(sample_pages)).alias("place"))
     picked = placed.mapInArrow(_streams, "host string, place long, stream string").groupBy("host", "place").agg(F.min("stream").alias("stream"))
-    wrappers = saved(picked.groupBy("host").applyInArrow(_inferred, "of_host string, wrapper string"), "wrappers")
-    joined = rows.join(wrappers, F.col("host") == F.col("of_host"), "left")
-    return joined.select("page_id", "url", "html", "wrapper").mapInArrow(_extracted, "page_id long, url string, text string")
+    fixed = saved(picked.groupBy("host").applyInArrow(_inferred, "host string, path long, text long"), "wrappers")
+    texts = placed.select("host", "html").mapInArrow(_places, "host string, path long, text long").groupBy("host", "path", "text").agg(F.count("*").alias("blocks"))
+    steady = texts.groupBy("host", "path").agg(F.sum("blocks").alias("blocks"), F.count("*").alias("texts")).where(F.col("blocks") >= TEMPLATE_PAGES * F.col("texts"))
+    templates = saved(fixed.join(steady, ["host", "path"]).groupBy("host").agg(F.collect_set("text").alias("template")), "templates")
+    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(_extracted, "page_id long, url string, text string")

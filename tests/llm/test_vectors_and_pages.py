@@ -89,6 +89,21 @@ def test_main_text(spark):
     assert len(found) == 12
 
 
+def test_template_texts_go_and_bodies_stay(spark):
+    notice = "<div class=hint>We ship abroad</div>"
+    copies = [f"<div class=a>Copy {n}</div>{notice}<div class=text>The same long body</div>" for n in range(150)]
+    others = [f"<div class=b>Page {n}</div>{notice}<div class=text>Body {n}</div>" for n in range(60)]
+    articles = [f"<nav>Home</nav><article>{notice}<p>Story {n}</p></article>" for n in range(40)]
+    mirrored = [f"<h1>{n}</h1><div>{'One body on all pages of the host. ' * 5}</div>" for n in range(20)]
+    hosts = {"a": copies + others, "b": articles, "c": mirrored}
+    pages = [(f"http://{host}.example/{n}", html) for host, own in hosts.items() for n, html in enumerate(own)]
+    found = {r.url: r.text for r in wrappers.main_text(spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")).collect()}
+    assert found["http://a.example/3"] == "Copy 3\n\nThe same long body"
+    assert found["http://a.example/155"] == "Page 5\n\nBody 5"
+    assert found["http://b.example/7"] == "Story 7"
+    assert found["http://c.example/7"].startswith("7\n\nOne body on all pages")
+
+
 def test_url_rules_and_templates(spark):
     urls = ["https://A.example.com/en/1?x", "http://www.example.com/en/2", "http://m.www.example.com/en", "ftp://b.net/es/3#y", "http://c.org", "none", None, "x://h.com?p/q", "http://É.org/a://b/c"]
     urls += [f"http://shop.net/fr/{i}" for i in range(30)] + [f"http://shop.org/fr/{i}" for i in range(30)] + [f"http://shop.org/de/{i}" for i in range(30)] + [f"http://shop.com/de/{i}" for i in range(30)]
