@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailygrid.llm import fast_sketch, language, mixing, packing, permutation_index, product_quantisation, severity, token_counts, url_templates, wrappers
+from dailygrid.llm import (
+    divergence,
+    fast_sketch,
+    language,
+    mixing,
+    packing,
+    permutation_index,
+    phrases,
+    product_quantisation,
+    severity,
+    token_archive,
+    token_counts,
+    url_templates,
+    wrappers,
+)
 from dailygrid.llm.tables import read, tokenizer_path
 from dailygrid.storage import run_folder
 
@@ -105,3 +119,21 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that share at least 85 % of their three-word shingles, directly or through others."""
     return fast_sketch.near_duplicates(read(spark, tables_dir, "documents"), words=3, percent=85)
+
+
+def archived_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents to a token archive and list what it holds: place, length and checksum of each."""
+    folder = run_folder(spark, "token-archive")
+    token_archive.write(read(spark, tables_dir, "documents"), tokenizer_path(WORD_VOCABULARY), folder)
+    length = F.floor(F.octet_length("ids") / 4)
+    return token_archive.read(spark, folder).select("doc_id", "start", length.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.audited(read(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than apart."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))

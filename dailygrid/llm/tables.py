@@ -18,10 +18,10 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def saved(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to a new shared folder and read them back."""
+def saved(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write `rows` to a new shared folder and read them back. `options` are those of the Parquet writer."""
     folder = run_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
