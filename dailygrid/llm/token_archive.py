@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,19 @@ class FrequencyTable:
         self.begin = np.cumsum(self.share) - self.share
         self.bits = np.uint64(int(self.share.sum()).bit_length() - 1)
 
+    @cached_property
+    def number(self) -> np.ndarray:
+        """The place of each id in the table."""
+        number = np.zeros(int(self.ids[-1]) + 1, np.int32)
+        number[self.ids] = np.arange(len(self.ids))
+        return number
+
+    @cached_property
+    def slots(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each of the 2 ** bits slots its id, that id's share and the slot's place in it."""
+        symbol = np.repeat(np.arange(len(self.ids)), self.share.astype(np.int64))
+        return self.ids[symbol], self.share[symbol], np.arange(len(symbol), dtype=np.uint64) - self.begin[symbol]
+
     @staticmethod
     def fitted(ids: np.ndarray, counts: np.ndarray) -> FrequencyTable:
         """Shares in proportion to counts, at least 1 each; what rounding leaves goes to the most frequent id."""
@@ -58,7 +72,7 @@ class FrequencyTable:
 
     def encoded(self, tokens: np.ndarray, coders: int = CODERS, checkpoint_steps: int = CHECKPOINT_STEPS) -> tuple[bytes, bytes, list[int]]:
         """words, states and places of a block. Steps are coded from last to first, so that they decode in order."""
-        symbols = np.searchsorted(self.ids, tokens)
+        symbols = self.number[tokens]
         share, begin, room = self.share[symbols], self.begin[symbols], np.uint64(63) - self.bits
         state, words, written, states, places = np.full(coders, _LEAST), [], 0, [], []
         for step in range((len(tokens) - 1) // coders, -1, -1):
@@ -78,10 +92,8 @@ class FrequencyTable:
 
     def decoded(self, words: bytes, states: bytes, places: list[int], tokens: int, checkpoint: int = 0, coders: int = CODERS, checkpoint_steps: int = CHECKPOINT_STEPS) -> np.ndarray:
         """The tokens of a block of `tokens`, from a checkpoint to the end."""
-        symbol = np.repeat(np.arange(len(self.ids)), self.share.astype(np.int64))
-        ids, size = self.ids[symbol], self.share[symbol]
-        inside = np.arange(len(symbol), dtype=np.uint64) - self.begin[symbol]
-        stream, at, mask = np.frombuffer(words, "<u4").astype(np.uint64), places[checkpoint], np.uint64(len(symbol) - 1)
+        ids, size, inside = self.slots
+        stream, at, mask = np.frombuffer(words, "<u4").astype(np.uint64), places[checkpoint], np.uint64(len(ids) - 1)
         state = np.frombuffer(states, "<u8", coders, checkpoint * coders * 8).astype(np.uint64)
         first = checkpoint * checkpoint_steps * coders
         result = np.empty(tokens - first, np.uint32)
