@@ -3,11 +3,15 @@
 A *drop* maps each kind of file to its paths: ``{"product": paths, "sales": paths}``.
 Input files are never moved or deleted: the quarantine is a written record of
 the refused files and their bad values, and loaders read accepted files only.
+
+Every job takes ``multi_line``: the kinds whose files may hold line ends inside fields,
+by default all of them.  Spark reads such a file in one task; files of other kinds are
+split, however large they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from urllib.parse import unquote
 
@@ -30,6 +34,7 @@ from dailygrid.sources.csv import (
 )
 
 Drop = dict[str, "str | Sequence[str]"]
+KINDS = tuple(REQUIRED)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -39,9 +44,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return result
 
 
-def drop_verdicts(spark: SparkSession, drop: Drop) -> DataFrame:
+def drop_verdicts(
+    spark: SparkSession, drop: Drop, with_path: bool = False, multi_line: Collection[str] = KINDS
+) -> DataFrame:
     """Per file of every kind: kind, records, bad values and whether it is accepted."""
-    return _union([file_verdicts(spark, paths, kind) for kind, paths in drop.items()])
+    return _union(
+        [file_verdicts(spark, paths, kind, with_path, kind in multi_line) for kind, paths in drop.items()]
+    )
 
 
 def complete_files(spark: SparkSession, paths: str | Sequence[str], kind: str) -> list[str]:
@@ -53,34 +62,48 @@ def complete_files(spark: SparkSession, paths: str | Sequence[str], kind: str) -
     return sorted(r["file_path"] for r in complete.select("file_path").collect())
 
 
-def accepted_paths(spark: SparkSession, paths: str | Sequence[str], kind: str) -> list[str]:
+def accepted_paths(
+    spark: SparkSession, paths: str | Sequence[str], kind: str, multi_line: Collection[str] = KINDS
+) -> list[str]:
     """Paths of the files of ``kind`` with no rejected value."""
-    verdicts = file_verdicts(spark, paths, kind, with_path=True).where("accepted")
+    verdicts = file_verdicts(spark, paths, kind, True, kind in multi_line).where("accepted")
     return sorted(r["file_path"] for r in verdicts.select("file_path").collect())
 
 
-def accepted_records(spark: SparkSession, paths: str | Sequence[str], kind: str) -> DataFrame:
+def accepted_records(
+    spark: SparkSession, paths: str | Sequence[str], kind: str, multi_line: Collection[str] = KINDS
+) -> DataFrame:
     """Typed table of ``kind`` from its accepted files; their verdicts are the only validation pass."""
-    raw = read_csv_by_header(spark, accepted_paths(spark, paths, kind), REQUIRED[kind])
+    accepted = accepted_paths(spark, paths, kind, multi_line)
+    raw = read_csv_by_header(spark, accepted, REQUIRED[kind], multi_line=kind in multi_line)
     return typed_fields(raw, kind).select(*REQUIRED[kind])
 
 
-def drop_errors(spark: SparkSession, drop: Drop) -> DataFrame:
-    """Every rejected (source_file, field, value) of the drop, with the records carrying it."""
+def drop_errors(
+    spark: SparkSession, drop: Drop, with_path: bool = False, multi_line: Collection[str] = KINDS
+) -> DataFrame:
+    """Every rejected (source_file, field, value) of the drop, with the records carrying it.
+
+    ``with_path`` adds ``file_path`` and ``kind``, which tell files of the same name apart.
+    """
     frames = []
     for kind, paths in drop.items():
-        raw = read_csv_by_header(spark, complete_files(spark, paths, kind), REQUIRED[kind])
-        frames.append(parse_errors(raw, kind))
+        complete = complete_files(spark, paths, kind)
+        raw = read_csv_by_header(spark, complete, REQUIRED[kind], with_path, kind in multi_line)
+        errors = parse_errors(raw, kind)
+        frames.append(errors.withColumn("kind", F.lit(kind)) if with_path else errors)
     return _union(frames)
 
 
-def quarantine(spark: SparkSession, drop: Drop, folder: str) -> DataFrame:
-    """Write the verdict and bad values of every rejected file to ``folder``; return them."""
-    rejected = drop_verdicts(spark, drop).where(~F.col("accepted")).select(
-        "source_file", "kind", "bad_values"
-    )
-    listed = rejected.join(drop_errors(spark, drop), "source_file", "left")
-    listed.write.mode("errorifexists").parquet(folder)
+def quarantine(spark: SparkSession, drop: Drop, folder: str, multi_line: Collection[str] = KINDS) -> DataFrame:
+    """Write the verdict and bad values of every rejected file to ``folder``; return them.
+
+    A file is known by its kind and whole path, so files of the same name keep their own values.
+    """
+    verdicts = drop_verdicts(spark, drop, True, multi_line).where(~F.col("accepted"))
+    rejected = verdicts.select("file_path", "kind", "source_file", "bad_values")
+    errors = drop_errors(spark, drop, True, multi_line).drop("source_file")
+    rejected.join(errors, ["file_path", "kind"], "left").write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -96,7 +119,9 @@ def loaded_files(spark: SparkSession, table: str) -> set[str]:
     }
 
 
-def load_tables(spark: SparkSession, drop: Drop, root: str) -> dict[str, str]:
+def load_tables(
+    spark: SparkSession, drop: Drop, root: str, multi_line: Collection[str] = KINDS
+) -> dict[str, str]:
     """Load each kind's accepted files into a stored table under ``root``, each file once.
 
     A table is partitioned by ``file_path``.  Files already present are
@@ -108,9 +133,9 @@ def load_tables(spark: SparkSession, drop: Drop, root: str) -> dict[str, str]:
     for kind, paths in drop.items():
         table = f"{root.rstrip('/')}/{kind}"
         done = loaded_files(spark, table)
-        todo = [p for p in accepted_paths(spark, paths, kind) if p not in done]
+        todo = [p for p in accepted_paths(spark, paths, kind, multi_line) if p not in done]
         if todo:
-            raw = read_csv_by_header(spark, todo, REQUIRED[kind], with_path=True)
+            raw = read_csv_by_header(spark, todo, REQUIRED[kind], True, kind in multi_line)
             (
                 typed_fields(raw, kind)
                 .select(*REQUIRED[kind], "file_path")
@@ -136,10 +161,11 @@ def accepted_revenue(
     drop: Drop,
     start: date | str = DEFAULT_START,
     end: date | str = DEFAULT_END,
+    multi_line: Collection[str] = KINDS,
 ) -> DataFrame:
     """The daily revenue report over the accepted product and sales files only."""
-    products = accepted_records(spark, drop["product"], "product")
-    sales = accepted_records(spark, drop["sales"], "sales")
+    products = accepted_records(spark, drop["product"], "product", multi_line)
+    sales = accepted_records(spark, drop["sales"], "sales", multi_line)
     return daily_revenue(products, sales, start, end)
 
 
@@ -152,6 +178,7 @@ def csv_report_job(
     end: date | str = DEFAULT_END,
     built_at: datetime | str | None = None,
     table: str | None = None,
+    multi_line: Collection[str] = KINDS,
 ) -> int:
     """Read product then sales CSV files, validate every value, build, stamp and publish.
 
@@ -159,8 +186,8 @@ def csv_report_job(
     write starts; the first bad value or missing column fails the job naming
     file, field and value, and nothing is written.  Returns the rows written.
     """
-    products = read_typed_csv(spark, product_paths, "product")
-    sales = read_typed_csv(spark, sales_paths, "sales")
+    products = read_typed_csv(spark, product_paths, "product", "product" in multi_line)
+    sales = read_typed_csv(spark, sales_paths, "sales", "sales" in multi_line)
     return report_job(products, sales, root, start, end, built_at, table)
 
 
@@ -170,6 +197,7 @@ def dual_build(
     tables_root: str,
     report_root: str,
     built_at: datetime | str | None = None,
+    multi_line: Collection[str] = KINDS,
 ) -> tuple[str, str]:
     """Store the accepted drops as tables, publish the SQL build, then the CSV build over it.
 
@@ -177,17 +205,18 @@ def dual_build(
     """
     from dailygrid.plans.publish import published_versions
 
-    tables = load_tables(spark, drop, tables_root)
+    tables = load_tables(spark, drop, tables_root, multi_line)
     products = read_loaded(spark, tables["product"], "product")
     sales = read_loaded(spark, tables["sales"], "sales")
     sql_report_job(spark, products, sales, report_root, built_at=built_at)
     sql_version = published_versions(spark, report_root)[-1]
     csv_report_job(
         spark,
-        accepted_paths(spark, drop["product"], "product"),
-        accepted_paths(spark, drop["sales"], "sales"),
+        accepted_paths(spark, drop["product"], "product", multi_line),
+        accepted_paths(spark, drop["sales"], "sales", multi_line),
         report_root,
         built_at=built_at,
+        multi_line=multi_line,
     )
     csv_version = published_versions(spark, report_root)[-1]
     return sql_version, csv_version

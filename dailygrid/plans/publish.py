@@ -8,9 +8,9 @@ one, never a mix, and a publish that fails at any point leaves the previous
 version as the current one.  Old versions are kept for readers still scanning
 them; retention is left to the operator.
 
-When a catalog table name is given, the table is created on the first publish
-and repointed with ``ALTER TABLE ... SET LOCATION`` on later ones, so SQL
-readers follow the same switch.
+When a catalog name is given, a view of that name reads the newest version.  Each
+publish replaces the view in one catalog operation, also when the columns change, so
+SQL readers follow the same switch and never find the name missing.
 
 File-system calls go through Hadoop's ``FileSystem`` API of the session, so the
 same code works on HDFS, object stores and local disks.
@@ -130,20 +130,18 @@ def publish(
 
 
 def _point_catalog_table(spark: SparkSession, table: str, location: str) -> None:
-    """Let ``table`` read ``location``.
+    """Let ``table`` read ``location``, in one catalog operation.
 
-    A table with other columns is declared anew.  That only concerns the catalog entry, so a table
-    that owns its files is refused.
+    The name belongs to a view.  A table that has it already is kept and repointed, but can't
+    change its columns.
     """
-    if spark.catalog.tableExists(table):
-        if spark.table(table).schema == spark.read.parquet(location).schema:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-            spark.sql(f"REFRESH TABLE {table}")
-            return
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} has other columns and owns its files")
-        spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+        if spark.table(table).schema != spark.read.parquet(location).schema:
+            raise ValueError(f"{table} is a stored table with other columns; drop it, and a view takes its place")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {table}")
+        return
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{location}`")
 
 
 def replace_from_query(

@@ -230,7 +230,7 @@ def typed_fields(raw: DataFrame, kind: str) -> DataFrame:
 def parse_errors(raw: DataFrame, kind: str) -> DataFrame:
     """One row per distinct rejected (source_file, field, value), with the records carrying it.
 
-    Only rows with a rejected field are exploded into per-field rows.
+    If `raw` has ``file_path``, files of the same name are told apart by it.  Only rows with a rejected field are exploded into per-field rows.
     """
     checks = [
         F.struct(
@@ -240,11 +240,12 @@ def parse_errors(raw: DataFrame, kind: str) -> DataFrame:
         )
         for name, parser in PARSERS[kind].items()
     ]
-    flagged = raw.select("source_file", F.filter(F.array(*checks), lambda c: c["bad"]).alias("_bad"))
+    names = [c for c in ("file_path", "source_file") if c in raw.columns]
+    flagged = raw.select(*names, F.filter(F.array(*checks), lambda c: c["bad"]).alias("_bad"))
     return (
         flagged.where(F.size("_bad") > 0)
-        .select("source_file", F.explode("_bad").alias("b"))
-        .groupBy("source_file", F.col("b.field").alias("field"), F.col("b.value").alias("value"))
+        .select(*names, F.explode("_bad").alias("b"))
+        .groupBy(*names, F.col("b.field").alias("field"), F.col("b.value").alias("value"))
         .agg(F.count(F.lit(1)).alias("records"))
     )
 

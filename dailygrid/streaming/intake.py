@@ -20,9 +20,17 @@ from dailygrid.sources.csv import decoded, file_verdicts, list_files
 
 
 def stream_drop_verdicts(
-    spark: SparkSession, folder: str, kind: str, root: str, files_per_batch: int = 10
+    spark: SparkSession,
+    folder: str,
+    kind: str,
+    root: str,
+    files_per_batch: int = 10,
+    multi_line: bool = True,
 ) -> str:
-    """Judge every file landing in ``folder`` (all of one kind); results under ``root``."""
+    """Judge every file landing in ``folder`` (all of one kind); results under ``root``.
+
+    Files without line ends inside fields (``multi_line=False``) are split among tasks.
+    """
     verdicts_root, quarantine_root = f"{root}/verdicts", f"{root}/quarantine"
     landed = (
         spark.readStream.option("maxFilesPerTrigger", files_per_batch)
@@ -38,13 +46,14 @@ def stream_drop_verdicts(
         if not paths:
             return
         # Each of the two tables is completed on its own when a stopped batch runs again.
-        verdicts = file_verdicts(spark, paths, kind, with_path=True)
+        verdicts = file_verdicts(spark, paths, kind, True, multi_line)
         if not has_version(spark, verdicts_root, name):
             publish(verdicts.drop("file_path"), verdicts_root, version=name)
         rejected = verdicts.where(~F.col("accepted")).select("file_path")
         bad_paths = sorted(r["file_path"] for r in rejected.collect())
         if bad_paths and not has_version(spark, quarantine_root, name):
-            publish(drop_errors(spark, {kind: bad_paths}), quarantine_root, version=name)
+            errors = drop_errors(spark, {kind: bad_paths}, True, (kind,) if multi_line else ())
+            publish(errors, quarantine_root, version=name)
 
     query = (
         landed.writeStream.foreachBatch(judge)

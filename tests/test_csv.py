@@ -158,6 +158,40 @@ def test_files_without_newlines_in_fields_can_be_split(spark, folder):
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
 
 
+def test_jobs_split_a_large_file(spark, folder):
+    # Made-up sales of one product; the file is far larger than a part of it that a task reads.
+    products = write(folder, "p.csv", "sku_id,sku_description,price,insert_timestamp_utc\n7,Cup,2.0,\n")
+    lines = "".join(f"7,O-{i},1,2025-01-05,,web\n" for i in range(3000))
+    sales = write(folder, "long.csv", SALES_HEADER + lines)
+    drop, usual = {"product": products, "sales": sales}, spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert intake.accepted_records(spark, sales, "sales").rdd.getNumPartitions() == 1
+        assert intake.accepted_records(spark, sales, "sales", ("product",)).rdd.getNumPartitions() > 3
+        day = datetime(2025, 1, 5).date()
+        assert rows_of(intake.accepted_revenue(spark, drop, day, day, ("product",))) == [("7", day, 2.0, 3000, 6000.0)]
+        assert csv_report_job(spark, products, sales, folder + "/report", day, day, multi_line=("product",)) == 1
+        tables = load_tables(spark, drop, folder + "/stored", ("product",))
+        assert read_loaded(spark, tables["sales"], "sales").count() == 3000
+        assert {r.records for r in drop_verdicts(spark, drop, multi_line=()).collect()} == {1, 3000}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def test_quarantine_keeps_files_of_the_same_name_apart(spark, folder):
+    # Made-up drops: three rejected files called s.csv, one of them without required columns.
+    for name, text in (("a", SALES_HEADER + "x,O-1,1,2025-01-05,,web\n"), ("b", SALES_HEADER + "7,O-1,y,2025-01-05,,web\n"), ("c", "sku_id\n1\n")):
+        write(f"{folder}/{name}", "s.csv", text)
+    drop = {"sales": [f"{folder}/{n}" for n in "abc"], "product": f"{folder}/c"}
+    found = intake.quarantine(spark, drop, folder + "/refused").collect()
+    assert sorted((r.file_path.split("/")[-2], r.kind, r.bad_values, str(r.field), str(r.value)) for r in found) == [
+        ("a", "sales", 1, "sku_id", "x"),
+        ("b", "sales", 1, "sales", "y"),
+        ("c", "product", 3, "None", "None"),
+        ("c", "sales", 4, "None", "None"),
+    ]
+
+
 def test_streamed_verdicts_cover_empty_files_once(spark, folder):
     landing = folder + "/landing"
     write(landing, "good.csv", SALES_HEADER + "7,O-1,3,2025-01-05,,web\n")
