@@ -1,9 +1,11 @@
-"""Which products are bought together, and how much more often than chance."""
+"""Which products are bought together: pairs with their lift over chance, and larger sets."""
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,31 @@ def products_bought_together(
     return pairs.select("sku_a", "sku_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
+def frequent_baskets(
+    sales: DataFrame,
+    start: date | str = DEFAULT_START,
+    end: date | str = DEFAULT_END,
+    share: float = 1 / 50_000,
+    least_baskets: int = 2,
+    least_size: int = 3,
+) -> DataFrame:
+    """Sets of `least_size` or more SKUs that many baskets hold together: skus, size and baskets.
+
+    A set is listed if at least `share` of all baskets and at least `least_baskets` hold it, whatever else
+    they hold. Spark's FP-growth deals the baskets out by product group and grows a prefix tree for
+    each, so no task sees all baskets, and baskets that are too small for a set are left out before.
+    """
+    items = in_period_latest_sales(sales, start, end).where("sales > 0")
+    baskets = items.groupBy("order_id").agg(F.collect_set("sku_id").alias("items"))
+    count, large = baskets.agg(F.count("*"), F.count_if(F.size("items") >= least_size)).first()
+    least = max(least_baskets, math.ceil(share * count))
+    # The support is a share of the baskets that are looked at; half a basket less keeps it clear of rounding.
+    growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(large, 1)))
+    found = growth.fit(baskets.where(F.size("items") >= least_size).select("items")).freqItemsets
+    found = found.where((F.size("items") >= least_size) & (F.col("freq") >= least))
+    return found.select(F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("skus"), F.size("items").alias("size"), F.col("freq").alias("baskets"))
+
+
 # Reference statement in DuckDB SQL over the stored tables, for January 2025.
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
 WITH latest AS (

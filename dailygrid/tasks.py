@@ -10,7 +10,7 @@ time 2025-02-10 06:00:00.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from dailygrid.operators import (
     within_period,
     zero_fill,
 )
-from dailygrid.plans import baskets, checks, drift, feed_profiles, gate, summaries
+from dailygrid.plans import baskets, checks, demand, drift, feed_profiles, gate, history, listings, sketches, summaries
 from dailygrid.plans.incremental import apply_batches
 from dailygrid.plans.incremental import ingestion_day_replay as replay_ingestion_days
 from dailygrid.plans.jobs import report_job, rows_written_per_period, sql_report_job
@@ -46,6 +46,7 @@ from dailygrid.schemas import DEFAULT_END, DEFAULT_START, SALES_COLUMNS
 from dailygrid.sources.tables import read_periods, read_products, read_sales, table_path
 from dailygrid.storage import run_folder, work_root
 from dailygrid.streaming.arrivals import stream_arrivals
+from dailygrid.streaming.baskets import stream_baskets, streamed_baskets
 from dailygrid.streaming.totals import (
     sales_table_stream,
     stream_daily_totals,
@@ -56,6 +57,7 @@ from dailygrid.streaming.totals import (
 BUILD_TIME = datetime(2025, 2, 10, 6, 0, 0)
 # The first build of a full refresh sees the feed as it stood at the end of January.
 FIRST_BUILD_CUTOFF = datetime(2025, 2, 1, 0, 0, 0)
+FIRST_FORECAST_DAY = date(2025, 2, 1)
 
 
 def _use_utc(spark: SparkSession) -> None:
@@ -375,6 +377,48 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.products_bought_together(sales_of(spark, tables_dir))
 
 
+def frequent_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.frequent_baskets(sales_of(spark, tables_dir))
+
+
+def price_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.price_at_sale(products_of(spark, tables_dir), sales_of(spark, tables_dir))
+
+
+def sales_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the history of daily units, publish the January report as known at its end, and read the history."""
+    stored, reports = run_folder(spark, "units_history"), run_folder(spark, "report_as_known")
+    publish(history.units_history(sales_of(spark, tables_dir)), stored)
+    known = read_published(spark, stored)
+    publish(history.report_as_known(products_of(spark, tables_dir), known, FIRST_BUILD_CUTOFF), reports)
+    return known
+
+
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each day's revenue changed since the build at the end of January."""
+    return history.revenue_bridge(products_of(spark, tables_dir), sales_of(spark, tables_dir), FIRST_BUILD_CUTOFF)
+
+
+def idle_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.idle_stretches(products_of(spark, tables_dir), sales_of(spark, tables_dir))
+
+
+def demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.demand_shifts(products_of(spark, tables_dir), sales_of(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected units for the five days after January, learned from what had come in by then."""
+    return demand.demand_forecast(products_of(spark, tables_dir), sales_of(spark, tables_dir), FIRST_FORECAST_DAY)
+
+
+def period_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a summary of each order day, and answer all requested periods from the stored summaries."""
+    stored = run_folder(spark, "daily_summaries")
+    publish(sketches.daily_summaries(sales_of(spark, tables_dir)), stored)
+    return sketches.period_figures(read_published(spark, stored), periods_of(spark, tables_dir))
+
+
 def catalog_export_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SKUs whose listings differ between the stored catalog and its CSV export.
 
@@ -428,6 +472,13 @@ def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_published(spark, f"{stream_arrivals(stream, run_folder(spark, 'stream_arrivals'))}/arrivals")
 
 
+def stream_basket_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored feed and read the figures of every basket at its end."""
+    products = products_of(spark, tables_dir)
+    stream = sales_table_stream(spark, table_path(tables_dir, "sales_feed"))
+    return streamed_baskets(spark, stream_baskets(stream, products, run_folder(spark, "stream_baskets")))
+
+
 LATEST_SALES_UPSERT_SQL = LATEST_VERSIONS_SQL
 
 INGESTION_DAY_REPLAY_SQL = """

@@ -8,8 +8,9 @@ import os
 import pytest
 
 from dailygrid import tasks
-from dailygrid.plans import baskets, checks, drift, feed_profiles, gate, report, summaries
+from dailygrid.plans import baskets, checks, demand, drift, feed_profiles, gate, history, listings, report, summaries
 from dailygrid.streaming import arrivals
+from dailygrid.streaming import baskets as basket_stream
 from tests.helpers import duckdb_rows, rows_of, same_rows
 
 CASES = [
@@ -54,6 +55,11 @@ CASES = [
     (tasks.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (tasks.checked_revenue_publish, gate.CHECKED_REPORT_SQL),
     (tasks.stream_late_arrivals, arrivals.ARRIVALS_SQL),
+    (tasks.price_at_sale, listings.PRICE_AT_SALE_SQL),
+    (tasks.sales_as_known, history.UNITS_HISTORY_SQL),
+    (tasks.revenue_bridge, history.REVENUE_BRIDGE_SQL),
+    (tasks.idle_stretches, demand.IDLE_STRETCHES_SQL),
+    (tasks.stream_basket_values, basket_stream.BASKET_FIGURES_SQL),
     (tasks.ingestion_day_replay, tasks.INGESTION_DAY_REPLAY_SQL),
     (tasks.streaming_daily_totals, tasks.STREAMING_DAILY_TOTALS_SQL),
     (tasks.streaming_revenue_report, tasks.STREAMING_REVENUE_REPORT_SQL),
