@@ -24,11 +24,12 @@ from dailygrid.llm import (
     url_templates,
     wrappers,
 )
-from dailygrid.llm.tables import read, tokenizer_path
+from dailygrid.llm.tables import read, saved, tokenizer_path
 from dailygrid.storage import run_folder
 
 LANGUAGE_PIECES, WORD_VOCABULARY = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
+LOADS, GUESSED_TOKENS = 3, 500
 URL_RULES = [
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -60,16 +61,29 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, after loading all documents."""
+    """Documents and tokens by source, language and tokenizer version, after loading all documents.
+
+    Documents come in several batches. One of them is loaded with a guess at its counts, which are
+    revised once they are known; another one is loaded twice and withdrawn once. A commit that is
+    repeated changes nothing, so the totals are those of all documents.
+    """
     rollup = token_counts.TokenRollup(spark, run_folder(spark, "token-counts"))
-    rows = token_counts.counted(read(spark, tables_dir, "documents"), tokenizer_path(WORD_VOCABULARY), WORD_VOCABULARY)
-    rollup.commit("documents", token_counts.inserts(rows))
+    rows = saved(token_counts.counted(read(spark, tables_dir, "documents"), tokenizer_path(WORD_VOCABULARY), WORD_VOCABULARY), "counted")
+    batches = [rows.where(F.pmod(F.hash("doc_id"), F.lit(LOADS)) == number) for number in range(LOADS)]
+    guessed = batches[0].withColumn("tokens", F.lit(GUESSED_TOKENS).cast("long"))
+    rollup.commit("load-0", token_counts.inserts(guessed))
+    for number, batch in enumerate(batches[1:], 1):
+        rollup.commit(f"load-{number}", token_counts.inserts(batch))
+    rollup.commit("counts-of-load-0", token_counts.revisions(guessed, batches[0]))
+    rollup.commit("second-copy-of-load-1", token_counts.inserts(batches[1]))
+    rollup.commit("withdrawn-copy", token_counts.deletes(batches[1]))
+    rollup.commit("load-1", token_counts.inserts(batches[1]))
     return rollup.totals()
 
 
 def severity_model(spark: SparkSession, tables_dir: str) -> severity.SeverityModel:
     labels = read(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    return severity.fit(read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return severity.fit(severity.sample(read(spark, tables_dir, "documents"), labels))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

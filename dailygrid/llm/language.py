@@ -10,7 +10,6 @@ from. A text's language is the one under which its words are most probable.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -19,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dailygrid.llm.letters import LETTERS
 from dailygrid.llm.shingles import sliced
+from dailygrid.llm.tables import saved
+from dailygrid.llm.worker_memory import remembered as kept
 
-LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 MOST_PIECE, MOST_WORD, AT_ONCE = 10, 32, 1 << 14
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, TURNS = 600, 20_000, 4
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,18 +118,17 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, path: str, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS, turns: int = TURNS) -> LanguageModel:
-    """Learn from `text` and non-null `lang`, on at most `documents` whole texts a language.
+    """Learn from `text` and non-null `lang`, on about `documents` distinct texts a language.
 
-    The texts are picked by hash among those of at most `characters` characters. Only their word
-    counts reach Spark's driver.
+    Texts are picked by hash, whatever their length; `characters` bounds what is learned from each. Copies
+    of a text count once. One scan counts the texts of each language, a second one picks them, so only
+    picked texts are sent. Only their word counts reach Spark's driver.
     """
-    known = docs.where((F.length("text") <= characters) & F.col("lang").isNotNull()).select("lang", "text")
-    groups = [known.where(F.col("lang") == row["lang"]).orderBy(F.xxhash64("text"), "text").limit(documents) for row in known.select("lang").distinct().orderBy("lang").collect()]
-    if not groups:
-        return LanguageModel([], np.zeros((vocabulary(path)[2] + 1, 0)), path)
-    picked = groups[0]
-    for group in groups[1:]:
-        picked = picked.union(group)
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("print"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("print", 0.02).alias("texts"))
+    limits = saved(sizes.select("lang", (F.lit(float(documents)) / F.col("texts")).alias("share")), "language-shares")
+    chosen = known.join(limits, "lang").where(F.pmod("print", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    picked = chosen.groupBy("lang", "print").agg(F.first(F.substring("text", 1, characters)).alias("text"))
     words = picked.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
     table = words.groupBy("word").pivot("lang").count().fillna(0).toPandas()
     languages = sorted(c for c in table.columns if c != "word")
@@ -149,9 +149,6 @@ def fit(docs: DataFrame, path: str, documents: int = SAMPLE_DOCUMENTS, character
     return LanguageModel(languages, chances, path)
 
 
-_scored: dict[bytes, tuple[dict[str, int], np.ndarray]] = {}
-
-
 def identify(docs: DataFrame, model: LanguageModel, remembered: int = REMEMBERED, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The `carried` columns, lang_pred and score (the language's posterior probability) for every row.
 
@@ -161,11 +158,10 @@ def identify(docs: DataFrame, model: LanguageModel, remembered: int = REMEMBERED
     name = model.chances[:: max(1, len(model.chances) // 999)].tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _scored:
-            _scored.clear()
-            _scored[name] = {}, np.zeros((0, len(model.languages)))
-        for batch in sliced(batches, "text", 1 << 22):
-            known, scores = _scored[name]
+        # The worker's known words and their scores, for later tasks, too.
+        memory = kept(("language", name), lambda: [{}, np.zeros((0, len(model.languages)))])
+        for batch in sliced(batches, "text", 1 << 21):
+            known, scores = memory
             texts = [LETTERS.findall(t.lower()) if t else [] for t in batch["text"].to_pylist()]
             new = list(set().union(*texts).difference(known))
             if len(known) + len(new) > remembered:
@@ -173,7 +169,7 @@ def identify(docs: DataFrame, model: LanguageModel, remembered: int = REMEMBERED
             if new:
                 known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
                 scores = np.concatenate([scores, model.word_scores(new)])
-            _scored[name] = known, scores
+            memory[:] = known, scores
             found, sure = [], []
             for words in texts:
                 if not words or not model.languages:

@@ -10,6 +10,7 @@ tasks or on how the input is split, so every run gives the same mix on any clust
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -18,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailygrid.llm.shingles import mix
-from dailygrid.llm.tables import saved
+from dailygrid.llm.shingles import mix, sliced
+from dailygrid.llm.tables import free_name, saved
+from dailygrid.llm.worker_memory import forget
 
 BLOCK_WORDS, SHARD_SLOTS, MOST_TIMES, BUCKET_ROWS = 128, 4096, 3, 5000
 WORD = r"[^\x20\x09-\x0D]+"
+EXACT_SLOTS = 1_000_000_000  # numpy draws exactly from fewer than this
 
 
 def targets(sizes: np.ndarray, weights: np.ndarray, most_times: float = MOST_TIMES) -> np.ndarray:
@@ -58,6 +61,21 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return result.astype(np.int64)
 
 
+def _drawn(rng: np.random.Generator, have: np.ndarray, size: int) -> np.ndarray:
+    """How many of `size` slots, drawn without putting back, belong to each source."""
+    if have.sum() < EXACT_SLOTS:
+        return rng.multivariate_hypergeometric(have, size, method="marginals")
+    # Among so many slots a count is as good as normally distributed, given the counts before it.
+    counts, left = np.zeros_like(have), int(have.sum())
+    for source, own in enumerate(map(int, have)):
+        mean = size * (own / left) if left else 0.0
+        spread = math.sqrt(mean * (1 - own / left) * (left - size) / max(left - 1, 1)) if left else 0.0
+        left -= own
+        counts[source] = min(max(round(rng.normal(mean, spread)), size - left, 0), own, size)
+        size -= int(counts[source])
+    return counts
+
+
 def shard_counts(slots: np.ndarray, shard: int, shards: int, shard_slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """How many slots of a shard each source gets, and how many it got in earlier shards.
 
@@ -67,7 +85,7 @@ def shard_counts(slots: np.ndarray, shard: int, shards: int, shard_slots: int, s
     low, high, before, have = 0, shards, np.zeros(len(slots), np.int64), slots
     while high - low > 1:
         middle = (low + high) // 2
-        draw = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(have, min((middle - low) * shard_slots, have.sum()), method="marginals")
+        draw = _drawn(np.random.default_rng([seed, low, high]), have, min((middle - low) * shard_slots, int(have.sum())))
         if shard < middle:
             high, have = middle, draw
         else:
@@ -166,11 +184,13 @@ def taken_texts(docs: DataFrame, documents: DataFrame, number: str | None = None
     otherwise doc_id has to be unique and not null in `docs`.
     """
     columns = docs.columns
+    spans_name = free_name("spans", columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        forget()
+        for batch in sliced(batches, "text"):
             rows, texts = [], []
-            for row, (text, spans) in enumerate(zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True)):
+            for row, (text, spans) in enumerate(zip(batch["text"].to_pylist(), batch[spans_name].to_pylist(), strict=True)):
                 ends = [m.span() for m in re.finditer(WORD, text)]
                 for time in range(1, max(s["times"] for s in spans) + 1):
                     runs: list[list[int]] = []
@@ -183,9 +203,9 @@ def taken_texts(docs: DataFrame, documents: DataFrame, number: str | None = None
                     for start, end in runs:
                         rows.append(row)
                         texts.append(text[ends[start][0] if start else 0 : ends[end - 1][1] if end < len(ends) else len(text)])
-            taken = batch.take(pa.array(rows, pa.int64()))
+            taken = batch.select([c for c in columns if c != "text"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else taken[c] for c in columns], columns)
 
     key = number or "doc_id"
-    chosen = documents.where("taken > 0").select(F.col("row" if number else "doc_id").alias(key), "spans")
-    return docs.join(chosen, key).select(*columns, "spans").mapInArrow(cut, docs.schema)
+    chosen = documents.where("taken > 0").select(F.col("row" if number else "doc_id").alias(key), F.col("spans").alias(spans_name))
+    return docs.join(chosen, key).select(*columns, spans_name).mapInArrow(cut, docs.schema)

@@ -8,7 +8,6 @@ chances.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from dailygrid.llm.letters import LETTERS
 from dailygrid.llm.shingles import sliced
 
-WORDS = re.compile(r"[^\W\d_]+")
 SAMPLE_DOCUMENTS, FEATURES, LEAST_DOCUMENTS, TURNS, SPARSITY = 10_000, 1 << 20, 5, 400, 2e-4
 
 
@@ -38,10 +37,30 @@ def feature(word: str) -> int:
     return xxh3_64_intdigest(word) % FEATURES
 
 
+def sample(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """text and grade of `documents` labelled documents at most, picked by the hash of doc_id.
+
+    `docs` has doc_id and text, `labels` doc_id and grade. Ids are picked before any text is looked at,
+    and only they are sent to the documents, so other texts are read once and never sent.
+    """
+    known = labels.where("doc_id is not null and grade is not null").select("doc_id", "grade")
+    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(documents)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "grade")
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each distinct text, with a fingerprint that tells copies in other tasks."""
+    seen: set[tuple[int, int]] = set()
     for batch in sliced(batches, "text"):
-        words = [sorted({feature(w) for w in WORDS.findall((t or "").lower())}) for t in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["grade"], pa.array(words, pa.list_(pa.int32()))], ["grade", "words"])
+        rows = []
+        for text, grade in zip(batch["text"].to_pylist(), batch["grade"].to_pylist(), strict=True):
+            own = xxh3_64_intdigest(text) >> 1, grade
+            if own not in seen:
+                seen.add(own)
+                rows.append((*own, sorted({feature(w) for w in LETTERS.findall(text.lower())})))
+        if rows:
+            kinds = [pa.int64(), pa.int32(), pa.list_(pa.int32())]
+            yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["print", "grade", "words"])
 
 
 def _learned(grades: np.ndarray, row: np.ndarray, column: np.ndarray, columns: int, turns: int, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -67,18 +86,21 @@ def _learned(grades: np.ndarray, row: np.ndarray, column: np.ndarray, columns: i
     return model.weights, model.thresholds
 
 
-def fit(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, turns: int = TURNS, sparsity: float = SPARSITY) -> SeverityModel:
-    """Learn from `text` and `grade` (0, 1, ...) of at most `documents` rows, picked by hash.
+def fit(labelled: DataFrame, turns: int = TURNS, sparsity: float = SPARSITY) -> SeverityModel:
+    """Learn from `text` and `grade` (0, 1, ...) of a bounded table, such as `sample` gives.
 
-    Words in fewer than LEAST_DOCUMENTS of them get no weight. An L1 penalty (`sparsity`) keeps the
+    Rows without text or grade say nothing, and repeated rows count once. Words in fewer than LEAST_DOCUMENTS of them get no weight. An L1 penalty (`sparsity`) keeps the
     weights of words that say nothing about the grade at 0, so long texts don't add up to a grade.
 
     Where grades only tell toxic (1) from clean (0) texts, a first fit ranks the toxic ones, those
     above the median get grade 2, and a second fit learns all three grades.
     """
     picked = labelled.where("text is not null and grade is not null").select(F.col("grade").cast("int").alias("grade"), F.col("text").cast("string").alias("text"))
-    picked = picked.orderBy(F.xxhash64("text"), "text", "grade").limit(documents)
-    table = picked.mapInArrow(_features, "grade int, words array<int>").toArrow().combine_chunks()
+    found = picked.mapInArrow(_features, "print long, grade int, words array<int>").toArrow()
+    order = np.lexsort([found["grade"].to_numpy(), found["print"].to_numpy()])
+    prints, marks = found["print"].to_numpy()[order], found["grade"].to_numpy()[order]
+    first = np.append(True, (prints[1:] != prints[:-1]) | (marks[1:] != marks[:-1]))[: len(order)]
+    table = found.take(order[first]).combine_chunks()
     grades = table["grade"].to_numpy().astype(int)
     weights = np.zeros(FEATURES)
     if not len(grades) or not grades.max():
@@ -108,7 +130,7 @@ def severities(docs: DataFrame, model: SeverityModel, least: float = 0.3, carrie
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in sliced(batches, "text", 1 << 21):
-            sets = [set(WORDS.findall(t.lower())) if t else set() for t in batch["text"].to_pylist()]
+            sets = [set(LETTERS.findall(t.lower())) if t else set() for t in batch["text"].to_pylist()]
             if len(known) > 500_000:
                 known.clear()
             for word in set().union(*sets).difference(known):

@@ -28,3 +28,11 @@ def saved(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, which defaults to the setting TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def free_name(name: str, columns: list[str]) -> str:
+    """`name`, made longer until no column is called so, whatever the case of its letters."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

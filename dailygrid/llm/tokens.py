@@ -8,11 +8,12 @@ recent ones and only asks the tokenizer for new ones.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from dailygrid.llm.worker_memory import remembered
+
 REMEMBERED = 500_000
 # Control characters at which only Python splits, letters that only Python lower-cases by context or
 # to two letters, and the start of special tokens, which are found before lower-casing.
@@ -73,7 +74,6 @@ class TextTokenizer:
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-@lru_cache(2)
 def text_tokenizer(path: str) -> TextTokenizer:
-    """One tokenizer for each Python worker."""
-    return TextTokenizer(path)
+    """The worker's tokenizer, with the parts it has seen."""
+    return remembered(("tokenizer", path), lambda: TextTokenizer(path))

@@ -4,7 +4,8 @@ Each host has a tree of path segments. A segment with few URLs of its own is var
 wildcard, mostly among siblings that are as rare; one with enough URLs stays, however large its host. A branch whose share of blocked URLs doesn't differ from its siblings' beyond
 chance is merged into the wildcard as well. What is left are templates such as `/en/*`. A template
 is rejected if most of its labelled URLs are blocked; with few labels, the same template on all
-hosts, and then all URLs, fill in.
+hosts, and then all URLs, fill in. Where a section of a host, its first segment, fell into a wildcard, what
+is known about sections of that name on all hosts comes before the wildcard.
 """
 
 from __future__ import annotations
@@ -85,7 +86,12 @@ def judged(pages: DataFrame, rules: Sequence[Rule], depth: int = DEPTH) -> DataF
     backed = (F.col("shared_blocked") + PRIOR_URLS * total) / (F.col("shared_labelled") + PRIOR_URLS)
     purity = (F.col("blocked") + PRIOR_URLS * backed) / (F.col("labelled") + PRIOR_URLS)
     templates = saved(own.join(shared, "template").select("host", "template", purity.alias("blocked_share")), "template_shares")
-    judged_paths = saved(tree.join(templates, ["host", "template"]).select("host", "segments", "deeper", "template", "blocked_share"), "templates")
+    tree = tree.join(templates, ["host", "template"]).withColumn("section", F.get("segments", F.lit(0)))
+    sections = tree.where("labelled > 0").groupBy("section").agg(F.sum("labelled").alias("section_labelled"), F.sum("blocked").alias("section_blocked"))
+    by_name = (F.col("section_blocked") + PRIOR_URLS * F.col("blocked_share")) / (F.col("section_labelled") + PRIOR_URLS)
+    share = F.when(F.startswith("template", F.lit("/*")), F.coalesce(by_name, "blocked_share")).otherwise(F.col("blocked_share"))
+    judged_paths = tree.join(sections, "section", "left").select("host", "segments", "deeper", "template", share.alias("blocked_share"))
+    judged_paths = saved(judged_paths, "templates")
     by_method = F.when(F.col("blocked_share") > 0.5, "block").otherwise("allow")
     return rows.join(judged_paths, ["host", "segments", "deeper"], "left").select(
         "page_id", "host", "path", F.col("found.name").alias("rule"), "template", "blocked_share", F.coalesce("found.verdict", by_method).alias("verdict")

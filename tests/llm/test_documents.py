@@ -129,6 +129,15 @@ def test_targets_stop_at_three_times_the_size():
     assert mixing.targets(np.array([10, 1000]), np.array([5.0, 1.0])).tolist() == [30, 980]
 
 
+def test_shards_of_billions_of_slots_add_up():
+    have = np.array([1_900_000_000, 99_000_000, 1_000_000, 0])
+    first, before = mixing.shard_counts(have, 3, 8, 250_000_000, 7)
+    counts = [mixing.shard_counts(have, shard, 8, 250_000_000, 7)[0] for shard in range(8)]
+    assert (sum(counts) == have).all() and all(c.sum() == 250_000_000 for c in counts)
+    assert (before == sum(counts[:3])).all() and (first == counts[3]).all()
+    assert all(abs(c[2] - 125_000) < 2_500 for c in counts)
+
+
 def test_permutation_hits_every_index():
     for size in (1, 2, 5, 64, 1000):
         index = np.arange(size)
@@ -154,6 +163,27 @@ def test_pipeline_keeps_texts_that_are_no_copies(spark):
     assert sorted(map(str, ((r.doc_id, r.text) for r in taken))) == sorted(map(str, expected[:-1]))
 
 
+def test_every_stage_handles_odd_and_empty_tables(spark, tmp_path):
+    """Extra columns have the names that the stages use themselves."""
+    text = "the cat is in the house with the children and the dogs sleep all day long near the door"
+    rows = [(1, text, "en", "a"), (2, text, "en", "b"), (3, None, None, None), (4, "", "en", "a"), (5, text[::-1], "en", None), (None, "one more text of words", "en", "a")]
+    docs = spark.createDataFrame([(*r, 0, "s", 1, "p") for r in rows], "doc_id long, text string, lang string, source string, n_chars long, spans string, row_number int, print string")
+    labels = spark.createDataFrame([(1, 0), (5, 0), (99, 1)], "doc_id long, toxic int")
+    for name, table in (("full", docs), ("none", docs.limit(0))):
+        table.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        found = table
+        for stage, work in corpus_pipeline.STAGES[:-1]:
+            found = work(spark, found, f"{tmp_path}/{name}")
+            assert found.columns == docs.columns, stage
+            if stage == "language" and name == "full":
+                assert {r.doc_id for r in found.collect()} == {1, 2, 5, None}
+            if stage == "near duplicates" and name == "full":
+                assert {r.doc_id for r in found.collect()} == {1, 5, None}
+        pieces = corpus_pipeline.run(spark, f"{tmp_path}/{name}").collect()
+        assert {p.doc_id for p in pieces} == ({1, 5, None} if name == "full" else set())
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     found = jobs.document_languages(spark, tables).join(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang"), "doc_id")
@@ -178,10 +208,29 @@ def test_segmentations_add_up(spark, odd_docs):
     assert [rows[i].lang_pred for i in (0, 1, 2, 3)] == ["und", "und", "und", "en"]
 
 
+def test_long_texts_are_learned_and_number_signs_are_no_letters(spark):
+    # Made-up texts: all French ones are long, and one of them has many copies.
+    french = [f"{i} " + "le chat est dans la maison avec les enfants " * 700 for i in range(20)]
+    english = [f"{i} the cat is in the house with the children" for i in range(20)]
+    docs = spark.createDataFrame([*((t, "fr") for t in french + french[:1] * 30), *((t, "en") for t in english)], "text string, lang string")
+    model = language.fit(docs, tokenizer_path(jobs.LANGUAGE_PIECES))
+    odd = spark.createDataFrame([(1, "les enfants dans la maison"), (2, "the children in the house"), (3, "½ ② 12 Ⅷ _"), (4, "½ the")], "doc_id long, text string")
+    found = {r.doc_id: (r.lang_pred, r.score > 0) for r in language.identify(odd, model).collect()}
+    assert found == {1: ("fr", True), 2: ("en", True), 3: ("und", False), 4: ("en", True)}
+
+
+def test_severity_learns_from_a_bounded_sample_of_ids(spark):
+    docs = spark.createDataFrame([(i % 90, f"text {i}") for i in range(100)] + [(None, "text")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)] + [(None, 1), (5, None)], "doc_id long, grade int")
+    assert severity.sample(docs, labels).count() == 90
+    few = severity.sample(docs, labels, 7)
+    assert 7 <= few.count() <= 14 and sorted(map(str, few.collect())) == sorted(map(str, severity.sample(docs.repartition(9), labels, 7).collect()))
+
+
 def test_severity_on_made_up_insults(spark):
     # The insults are made up for the test.
     clean, rude = "the sun is out and all is well", "you are a zorp"
-    rows = [(clean if i % 4 else f"{clean} {rude}" + " glarb" * (i % 8 == 0), 0 if i % 4 else 1 + (i % 8 == 0)) for i in range(400)]
+    rows = [(f"{i} " + (clean if i % 4 else f"{clean} {rude}" + " glarb" * (i % 8 == 0)), 0 if i % 4 else 1 + (i % 8 == 0)) for i in range(400)]
     model = severity.fit(spark.createDataFrame(rows, "text string, grade int"))
     docs = spark.createDataFrame([(1, clean), (2, f"{clean} zorp you are a"), (3, f"{rude} glarb"), (4, None), (5, ""), (6, clean * 2000)], "doc_id long, text string")
     found = {r.doc_id: r for r in severity.severities(docs, model).collect()}
@@ -205,6 +254,7 @@ def test_token_totals_follow_signed_changes(spark, odd_docs, tmp_path):
 
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
+    assert severity.sample(none, spark.createDataFrame([(1, 0)], "doc_id long, grade int")).count() == 0
     model = language.fit(none, tokenizer_path(jobs.LANGUAGE_PIECES))
     assert language.identify(none, model).count() == 0
     assert {r.lang_pred for r in language.identify(odd_docs, model).collect()} == {"und"}

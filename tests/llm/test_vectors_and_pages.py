@@ -125,3 +125,18 @@ def test_sections_of_large_hosts_keep_their_templates(spark):
     assert {(rows[i].template, rows[i].verdict) for i in range(300, 420)} == {("/fr/*", "block")}
     assert {rows[i].template for i in range(420, 9420)} == {"/*/x"}
     assert {rows[i].template for i in range(9420, 10020)} == {f"/part{i}/*" for i in range(60)}
+
+
+def test_rare_sections_are_judged_by_their_name(spark):
+    """URLs made up for the test: /de/ is fine wherever it is labelled, and rare on one host."""
+    urls = [f"https://www.shop.com/de/{i}" for i in range(60)] + [f"https://b.net/{s}/{i}" for s in ("es", "fr") for i in range(60)]
+    urls += [f"https://c.org/{s}/{i}" for s in ("es", "fr") for i in range(300)] + ["https://c.org/de/1", "https://c.org/de/2", "https://c.org/fr/1", "https://c.org/fr/1"]
+    pages = spark.createDataFrame([*enumerate(urls), (None, None)], "page_id long, url string")
+    found = url_templates.judged(pages, [("com", "/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]).collect()
+    assert len(found) == len(urls) + 1
+    verdicts = {(r.host, r.path.split("/")[1]): set() for r in found if r.path}
+    for r in found:
+        if r.path:
+            verdicts[r.host, r.path.split("/")[1]].add(r.verdict)
+    assert verdicts["c.org", "de"] == {"allow"} and verdicts["c.org", "fr"] == verdicts["c.org", "es"] == {"block"}
+    assert url_templates.judged(pages.limit(0), []).count() == 0
