@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailygrid.llm import fast_sketch, jobs, language, mixing, severity
-from dailygrid.llm.tables import read, saved
-
-NUMBER = "row_number"
+from dailygrid.llm.tables import free_name, read, saved
 
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,19 +34,19 @@ def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     Rows are told apart by their text alone, so doc_id may be null or repeated. The smallest doc_id
     of a group stays.
     """
-    rows = _numbered(docs)
-    found = fast_sketch.near_duplicates(rows.select(F.col(NUMBER).alias("doc_id"), "text"))
-    found = found.select(F.col("doc_id").alias(NUMBER), "component_id").join(rows.select(NUMBER, "doc_id"), NUMBER)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", NUMBER))[NUMBER]
-    kept = found.groupBy("component_id").agg(first.alias(NUMBER)).select(NUMBER)
-    return rows.join(kept, NUMBER, "left_semi").select(*docs.columns)
+    rows, number = _numbered(docs)
+    found = fast_sketch.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"))
+    found = found.select(F.col("doc_id").alias(number), "component_id").join(rows.select(number, "doc_id"), number)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", number))[number]
+    kept = found.groupBy("component_id").agg(first.alias(number)).select(number)
+    return rows.join(kept, number, "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The texts that a mix of the sources by weight takes; some are repeated, some cut."""
-    rows = _numbered(docs)
-    documents, _ = mixing.mixed(rows, jobs.source_weights(docs), number=NUMBER)
-    taken = mixing.taken_texts(rows, documents, number=NUMBER).select(*docs.columns)
+    rows, number = _numbered(docs)
+    documents, _ = mixing.mixed(rows, jobs.source_weights(docs), number=number)
+    taken = mixing.taken_texts(rows, documents, number=number).select(*docs.columns)
     return taken.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -73,9 +71,10 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, tables_dir)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a number each, stored so that every later read sees the same numbers."""
-    return saved(docs.withColumn(NUMBER, F.monotonically_increasing_id()), "numbered")
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number each, and its column; stored, so that every later read sees the same numbers."""
+    number = free_name("row_number", docs.columns)
+    return saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
 
 
 def _where(docs: DataFrame, judge: Callable[[DataFrame, list[str]], DataFrame], keeps: Column) -> DataFrame:
