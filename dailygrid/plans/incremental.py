@@ -1,26 +1,26 @@
-"""Keeping a latest-version sales table current batch by batch, and replaying that history.
-
-Ingestion batches are the rows of one calendar day of ``insert_timestamp_utc``,
-applied in ascending order; rows without a stamp form a last batch.  Merging a
-batch keeps, per natural key, the higher of the stored row and the batch's best
-row in the latest-version order.  That merge is a maximum, so re-applying a
-batch changes nothing and the order of application does not change the end
-state, which equals the latest versions of the whole feed.
+"""Keeping a latest-version sales table current as ingestion days come in, and replaying that history.
+
+An ingestion batch is the rows of one calendar day of ``insert_timestamp_utc``; rows without a
+stamp form a last batch.  Merging a batch keeps, per natural key, the higher of
+the stored row and the batch's best row in the latest-version order.  That merge
+is a maximum, so re-applying a batch changes nothing and the order of application
+does not change the end state, which equals the latest versions of the whole feed.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dailygrid.operators.versions import latest_per_key
-from dailygrid.plans.publish import _path
+from dailygrid.plans.publish import current_version, publish, read_published
 from dailygrid.schemas import NATURAL_KEY, SALES_COLUMNS, SALES_SCHEMA
 
 KEY = list(NATURAL_KEY)
-FILES_PER_DAY = 8
+STORED_SCHEMA = T.StructType(
+    [*SALES_SCHEMA.fields, T.StructField("merged_day", T.DateType()), T.StructField("merged_rows", T.LongType())]
+)
 
 
 def ingest_day(ts: str = "insert_timestamp_utc") -> Column:
@@ -41,84 +41,41 @@ def ingestion_batches(sales: DataFrame) -> list:
     return sorted((r["d"] for r in days), key=lambda d: (d is None, d))
 
 
-class LatestTable:
-    """A latest-version table in a folder, with one current data folder per order day.
-
-    A state lists the current folders and the applied ingestion days with their row counts.  It is
-    written as a new numbered folder, which counts once its ``_SUCCESS`` marker is there, so new
-    data and the record of its batch appear in one step, or not at all.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.made: set[str] = set()
-        fs, path = _path(spark, f"{self.root}/states")
-        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
-        self.number = max((int(n) for n in names), default=0)
-        complete = [n for n in names if fs.exists(_path(spark, f"{self.root}/states/{n}/_SUCCESS")[1])]
-        rows = spark.read.parquet(f"{self.root}/states/{max(complete)}").collect() if complete else []
-        self.applied = {r["day"]: r["rows"] for r in rows if r["folder"] is None}
-        self.folders = {r["day"]: r["folder"] for r in rows if r["folder"] is not None}
-
-    def read(self, days: list | None = None) -> DataFrame:
-        """The rows of some order days, or of all."""
-        chosen = self.folders if days is None else {d: self.folders[d] for d in days if d in self.folders}
-        if not chosen:
-            return self.spark.createDataFrame([], SALES_SCHEMA)
-        return self.spark.read.schema(SALES_SCHEMA).parquet(*[f"{self.root}/{f}" for f in chosen.values()])
-
-    def replace(self, rows: DataFrame, days: list, batch, batch_rows: int) -> None:
-        """Make ``rows`` the content of the order days ``days`` and record the batch."""
-        folder = f"data/{uuid.uuid4().hex}"
-        part = F.pmod(F.xxhash64("order_id", "sku_id"), F.lit(FILES_PER_DAY))
-        placed = rows.withColumn("_day", F.col("orderdate_utc").cast("string")).repartition("_day", part)
-        placed.write.partitionBy("_day").parquet(f"{self.root}/{folder}")
-        new = {d: f"{folder}/_day={d}" for d in days}
-        self.made |= set(new.values())
-        self.switch(self.applied | {batch: batch_rows}, self.folders | new)
-
-    def switch(self, applied: dict, folders: dict) -> None:
-        self.number += 1
-        rows = [(d, n, None) for d, n in applied.items()] + [(d, None, f) for d, f in folders.items()]
-        state = self.spark.createDataFrame(rows, "day date, rows long, folder string").coalesce(1)
-        state.write.parquet(f"{self.root}/states/{self.number:09d}")
-        self.applied, self.folders = applied, folders
-
-    def drop_replaced(self) -> None:
-        """Remove data folders that this run wrote and replaced again."""
-        for folder in self.made - set(self.folders.values()):
-            fs, path = _path(self.spark, f"{self.root}/{folder}")
-            fs.delete(path, True)
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the table at ``root``: sales, and one row for each merged day with its number of rows."""
+    if current_version(spark, root) is None:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return read_published(spark, root)
 
 
 def applied_batches(spark: SparkSession, root: str) -> dict:
     """The ingestion days merged into the table at ``root``, with their row counts."""
-    return LatestTable(spark, root).applied
+    merged = _current(spark, root).where("merged_rows is not null")
+    return {r["merged_day"]: r["merged_rows"] for r in merged.select("merged_day", "merged_rows").collect()}
+
+
+def read_target(spark: SparkSession, root: str) -> DataFrame:
+    """The latest-version table kept by ``apply_batches``, in the sales columns."""
+    return _current(spark, root).where("merged_rows is null").select(*SALES_COLUMNS)
 
 
 def apply_batches(spark: SparkSession, sales: DataFrame, root: str) -> DataFrame:
-    """Merge the feed into the latest-version table at ``root`` one ingestion day at a time.
+    """Merge the ingestion days that are new or have grown into the latest-version table at ``root``.
 
-    A batch reads and rewrites only the order days that it touches, in new folders, and switches
-    to them in the step that records it.  A restarted run skips ingestion days whose row count is
-    as recorded; a day that has more rows now is merged again, which is safe because the merge is a
-    maximum.  Days without an order date can't occur in the feed.
+    All of them are merged in one aggregation.  The table and the record of its days are published as
+    one version, so they change in one step, or not at all if the job stops.  A run without new days
+    writes nothing.  A day that is merged again changes nothing, as the merge is a maximum.
     """
-    table = LatestTable(spark, root)
+    applied = applied_batches(spark, root)
     counts = {r["day"]: r["count"] for r in sales.groupBy(ingest_day().alias("day")).count().collect()}
-    for day in sorted(counts, key=lambda d: (d is None, d)):
-        if table.applied.get(day) == counts[day]:
-            continue
-        rows = sales.where(ingest_day().isNull() if day is None else ingest_day() == F.lit(day))
-        touched = [r["orderdate_utc"] for r in rows.select("orderdate_utc").distinct().collect()]
-        table.replace(merge_latest(table.read(touched), rows), touched, day, counts[day])
-    table.drop_replaced()
-    return table.read()
-
-
-def read_target(spark: SparkSession, root: str) -> DataFrame:
-    """The latest-version table kept by ``apply_batches``, in the sales columns."""
-    return LatestTable(spark, root).read()
+    due = [day for day, rows in counts.items() if applied.get(day) != rows]
+    if due:
+        days = [day for day in due if day is not None]
+        wanted = ingest_day().isin(days) if len(days) == len(due) else ingest_day().isNull() | ingest_day().isin(days)
+        merged = merge_latest(read_target(spark, root), sales.where(wanted))
+        record = spark.createDataFrame(list((applied | counts).items()), "merged_day date, merged_rows long")
+        publish(merged.unionByName(record, allowMissingColumns=True), root)
+    return read_target(spark, root)
 
 
 def _rank(ts: str = "insert_timestamp_utc", sales: str = "sales") -> Column:

@@ -441,8 +441,10 @@ def checked_revenue_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed into a latest-version table one ingestion day at a time."""
-    return apply_batches(spark, sales_of(spark, tables_dir), run_folder(spark, "latest_sales"))
+    """Keep a latest-version table current: merge January's ingestions, then all days that came after."""
+    sales, root = sales_of(spark, tables_dir), run_folder(spark, "latest_sales")
+    apply_batches(spark, ingested_before(sales, FIRST_BUILD_CUTOFF), root)
+    return apply_batches(spark, sales, root)
 
 
 def ingestion_day_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailygrid.operators.versions import latest_per_key
-from dailygrid.plans.incremental import LatestTable, applied_batches, apply_batches, ingestion_batches, read_target
+from dailygrid.plans import incremental
+from dailygrid.plans.incremental import applied_batches, apply_batches, ingestion_batches, read_target
 from dailygrid.plans.publish import published_versions
 from dailygrid.plans.report import daily_quantities, daily_revenue
 from dailygrid.sources.tables import read_products, read_sales, table_path
@@ -23,7 +24,7 @@ def test_batches_merge_to_the_latest_versions_and_resume(spark, small_tables):
     assert same_rows(merged, rows_of(latest_per_key(few_days)))
     assert set(applied_batches(spark, root)) == set(ingestion_batches(few_days))
     again = rows_of(apply_batches(spark, few_days, root))
-    assert same_rows(again, merged)
+    assert same_rows(again, merged) and len(published_versions(spark, root)) == 1
     # The rest of the feed resumes on the same table and ends at the latest versions of all of it.
     assert same_rows(rows_of(apply_batches(spark, sales, root)), rows_of(latest_per_key(sales)))
 
@@ -43,7 +44,7 @@ def test_late_days_and_grown_days_are_merged_and_a_stop_loses_nothing(spark, mon
     # A new day after the batch without a stamp, and one more row for a day that was merged before.
     second = [*first, _sale("a", 1, 2, 3), _sale("c", 2, 7, 2)]
     with monkeypatch.context() as stopped:
-        stopped.setattr(LatestTable, "switch", lambda *_: 1 / 0)
+        stopped.setattr(incremental, "publish", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             apply_batches(spark, feed(*second), root)
     assert {(r.order_id, r.sales) for r in read_target(spark, root).collect()} == {("a", 1), ("b", 5)}

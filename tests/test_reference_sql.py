@@ -60,6 +60,7 @@ CASES = [
     (tasks.revenue_bridge, history.REVENUE_BRIDGE_SQL),
     (tasks.idle_stretches, demand.IDLE_STRETCHES_SQL),
     (tasks.stream_basket_values, basket_stream.BASKET_FIGURES_SQL),
+    (tasks.latest_sales_upsert, tasks.LATEST_SALES_UPSERT_SQL),
     (tasks.ingestion_day_replay, tasks.INGESTION_DAY_REPLAY_SQL),
     (tasks.streaming_daily_totals, tasks.STREAMING_DAILY_TOTALS_SQL),
     (tasks.streaming_revenue_report, tasks.STREAMING_REVENUE_REPORT_SQL),
