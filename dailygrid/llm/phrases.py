@@ -25,7 +25,7 @@ from dailygrid.llm.tables import saved
 LEAST_COUNT, MOST_WORDS, INSIDE_PERCENT, RANKS = 10, 3, 50, 2000
 UNKNOWN = "und"
 TEXT_BYTES, MOST_PARTS, MOST_FILTER_BITS = 1 << 23, 1 << 18, 1 << 28
-WORDS_AT_ONCE, MERGED_AT_ONCE = 1 << 21, 1 << 20
+WORDS_AT_ONCE, MERGED_AT_ONCE = 1 << 20, 1 << 20
 _END = b"\xff"  # never part of a UTF-8 text
 _BYTES = bytes(
     0xFF if c in b".,;:!?\x0a\x0b\x0c\x0d" else 0x20 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256)
