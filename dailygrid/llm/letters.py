@@ -1,9 +1,5 @@
 """Words as runs of letters, in any script. Signs that only stand for numbers, like a half, are no letters."""
 
-from __future__ import annotations
+import regex
 
-import re
-import sys
-
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W_{_NUMBER_SIGNS}]+")
+LETTERS = regex.compile(r"\p{L}+")
