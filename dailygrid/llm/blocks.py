@@ -29,6 +29,26 @@ def paired_blocks(members: DataFrame, group: str, row_id: str, block_rows: int)
     )
 
 
+def visited_blocks(members: DataFrame, group: str, row_id: str, at_home: str, block_rows: int, visitor_rows: int) -> DataFrame:
+    """Rows of groups, once for each unit they belong to, with `unit` and `block`: visitors meet members, but not each other.
+
+    Members at home are dealt into blocks from 0 on, and each pair of blocks is a unit (group, i, j). Visitors
+    are dealt into blocks from -1 down; each of these meets each block of members in a unit of its own.
+    """
+    home = F.col(at_home)
+    sizes = members.groupBy(group).agg(
+        F.ceil(F.count_if(home) / block_rows).alias("blocks"), F.ceil(F.count_if(~home) / visitor_rows).alias("visits"), F.count("*").alias("n")
+    )
+    dealt = members.join(sizes.where("n > 1 and blocks > 0").drop("n"), group)
+    spread = F.xxhash64(row_id)
+    block = F.when(home, F.pmod(spread, "blocks")).otherwise(-1 - F.pmod(spread, F.greatest("visits", F.lit(1))))
+    first = F.when(home, -F.col("visits")).otherwise(F.lit(0)).cast("long")
+    others = F.explode(F.sequence(first, F.col("blocks") - 1)).alias("other")
+    return dealt.withColumn("block", block).select("*", others).select(
+        *members.columns, "block", F.struct(group, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("unit")
+    )
+
+
 def by_unit(rows: DataFrame, work: Callable[[pa.Table, np.ndarray], Iterator[pa.RecordBatch]], schema: str, batch_rows: int = 4096) -> DataFrame:
     """Run `work` on whole units. It gets many at once, sorted, and where each unit starts (and the end)."""
 

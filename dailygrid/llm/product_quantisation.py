@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailygrid.llm.blocks import by_unit, paired_blocks
+from dailygrid.llm.blocks import by_unit, visited_blocks
 from dailygrid.llm.components import components, smallest_node
 from dailygrid.llm.tables import saved
 from dailygrid.llm.vectors import comparable, k_means, matrix, sample, squared_distances
 
 SAMPLE_ROWS, SUBSPACES, CODES = 8192, 8, 64
-BLOCK_ROWS = 256
+BLOCK_ROWS = 1024
+PAIRS_AT_ONCE = 1 << 16
 
 
 class Quantiser:
@@ -42,11 +43,11 @@ class Quantiser:
         return np.concatenate([book[codes[:, i]] for i, book in enumerate(self.books)], 1)
 
     def looked_up(self, residuals: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Distances from each residual to each coded one, by adding up table entries."""
-        total = np.zeros((len(residuals), len(codes)))
+        """Squared distances from each coded vector (row) to each residual (column), by adding up table entries."""
+        total = np.zeros((len(codes), len(residuals)), np.float32)
         for i, (part, book) in enumerate(zip(self.parts, self.books, strict=True)):
-            total += squared_distances(residuals[:, part], book)[:, codes[:, i]]
-        return np.sqrt(total)
+            total += squared_distances(book, residuals[:, part]).astype(np.float32)[codes[:, i]]
+        return total
 
 
 def _listed(quantiser: Quantiser, margin: float):
@@ -82,22 +83,27 @@ def _linked(quantiser: Quantiser, similarity: float):
         for start, end in zip(starts[:-1], starts[1:], strict=True):
             unit = table.slice(start, end - start)
             nodes, copies, block = (unit[c].to_numpy() for c in ("node", "copies", "block"))
-            at_home = unit["at_home"].to_numpy()
-            vectors = matrix(unit["embedding"].combine_chunks())
-            rows = vectors / np.linalg.norm(vectors, axis=1)[:, None]
-            residuals = rows - quantiser.centres[unit["list"][0].as_py()]
-            homes = np.flatnonzero(at_home)
-            codes = np.stack([np.frombuffer(unit["codes"][int(i)].as_py(), np.uint8) for i in homes]) if len(homes) else np.zeros((0, len(quantiser.books)), np.uint8)
-            error = np.linalg.norm(residuals[homes] - quantiser.decode(codes), axis=1)
-            left, right = np.nonzero(quantiser.looked_up(residuals, codes) <= radius + error + 1e-6)
-            right = homes[right]
             ends = unit["unit"][0].as_py()
-            once = (left != right) & ((~at_home[left]) | (left < right))
-            once &= (block[left] != block[right]) | (ends["i"] == ends["j"])
-            left, right = left[once], right[once]
-            # numpy's sum of products in doubles on the vectors as given
-            cosine = (vectors[left] * vectors[right]).sum(1) / (np.linalg.norm(vectors[left], axis=1) * np.linalg.norm(vectors[right], axis=1))
-            left, right = left[cosine >= similarity], right[cosine >= similarity]
+            coded = np.flatnonzero(block == ends["j"])
+            others = coded if ends["i"] == ends["j"] else np.flatnonzero(block == ends["i"])
+            if not len(coded) or not len(others):
+                continue
+            vectors = matrix(unit["embedding"].combine_chunks())
+            norms = np.linalg.norm(vectors, axis=1)
+            residuals = vectors / norms[:, None] - quantiser.centres[unit["list"][0].as_py()]
+            codes = np.frombuffer(b"".join(unit["codes"].take(coded).to_pylist()), np.uint8).reshape(len(coded), -1)
+            error = np.linalg.norm(residuals[coded] - quantiser.decode(codes), axis=1)
+            # The slack covers what single precision rounds off in the tables.
+            right, left = np.nonzero(quantiser.looked_up(residuals[others], codes) <= ((radius + error + 1e-4) ** 2)[:, None])
+            left, right = others[left], coded[right]
+            if coded is others:
+                left, right = left[left < right], right[left < right]
+            linked = np.zeros(len(left), bool)
+            for at in range(0, len(left), PAIRS_AT_ONCE):
+                a, b = left[at : at + PAIRS_AT_ONCE], right[at : at + PAIRS_AT_ONCE]
+                # numpy's sum of products in doubles on the vectors as given
+                linked[at : at + PAIRS_AT_ONCE] = (vectors[a] * vectors[b]).sum(1) / (norms[a] * norms[b]) >= similarity
+            left, right = left[linked], right[linked]
             count = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
             smallest = smallest_node(nodes, left, right)
             some = np.flatnonzero(count)
@@ -123,7 +129,7 @@ def near_duplicates(
     row without label or comparable vector links with nothing. Rows without vec_id are counted as
     links, but name no component.
 
-    `lists` defaults to a quarter of the square root of the number of distinct vectors. `margin`
+    `lists` defaults to a sixteenth of the square root of the number of distinct vectors. `margin`
     is how far beyond a list's border a vector may lie and still visit it. It defaults to the distance
     that belongs to `similarity`, so that no pair can be missed; a smaller one loses links across borders.
     """
@@ -135,14 +141,14 @@ def near_duplicates(
     outcome = same.select("node", F.lit(0).cast("long").alias("links")).limit(0)
     joined = outcome.select("node", F.col("links").alias("component"))
     if len(fitted):
-        count = lists or max(1, round(same.count() ** 0.5 / 4))
+        count = lists or max(1, round(same.count() ** 0.5 / 16))
         quantiser = Quantiser(fitted / np.linalg.norm(fitted, axis=1)[:, None], count)
         reach = max(0.0, 2 - 2 * similarity) ** 0.5 + 1e-6 if margin is None else margin
         listed = same.select("node", "label", "copies", "embedding").mapInArrow(
             _listed(quantiser, reach), "node long, label string, copies long, embedding array<double>, list long, at_home boolean, codes binary"
         )
         listed = saved(listed.withColumn("group", F.struct("label", "list")), "lists")
-        units = paired_blocks(listed, "group", "node", block_rows)
+        units = visited_blocks(listed, "group", "node", "at_home", block_rows, 2 * block_rows)
         found = saved(by_unit(units, _linked(quantiser, similarity), "a long, b long, links long", batch_rows=1024), "vector_links")
         outcome = found.groupBy(F.col("b").alias("node")).agg(F.sum("links").alias("links"))
         joined = components(found.select("a", "b"))
