@@ -104,6 +104,49 @@ def test_template_texts_go_and_bodies_stay(spark):
     assert found["http://c.example/7"].startswith("7\n\nOne body on all pages")
 
 
+def texts_of(spark, pages):
+    rows = [(n, url, html, "h", 1) for n, (url, html) in enumerate(pages)]
+    found = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string, host string, template int")).collect()
+    assert len(found) == len(pages)
+    return {r.page_id: r.text for r in found}
+
+
+def test_where_slots_and_groups_stand_decides(spark):
+    """Pages made up for the test, whose names say nothing."""
+    menu = "<div class=k1>" + "".join(f"<div class=k2><a>Part {i}</a></div>" for i in range(5)) + "</div>"
+    teasers = "".join(f"<article><h3>Other story {i}</h3></article>" for i in range(3))
+    story = "<div class=k3><h1>Title {n}</h1><div class=k4>" + "".join(f"<p>Paragraph {i} of story {{n}}, and what else there is to say about it.</p>" for i in range(9)) + "</div></div>"
+    found = texts_of(spark, [(f"http://a.example/{n}", menu + story.replace("{n}", str(n)) + teasers) for n in range(40)])
+    for n in (0, 39):
+        assert found[n] == "\n\n".join([f"Title {n}", *(f"Paragraph {i} of story {n}, and what else there is to say about it." for i in range(9))])
+
+
+def test_copies_of_an_article_do_not_cost_other_pages_their_text(spark):
+    page = "<h1>{n}</h1><div class=t><p>First thing about {m}.</p><p>Second thing about {m}.</p></div>"
+    found = texts_of(spark, [("http://a.example/", page.replace("{n}", str(n)).replace("{m}", str(max(n, 190)))) for n in range(200)])
+    assert found[0] == "0\n\nFirst thing about 190.\n\nSecond thing about 190."
+    assert found[199] == "199\n\nFirst thing about 199.\n\nSecond thing about 199."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><p class=related-work>A</p><p class='share-price'>B</p><div class=related-posts>C</div></article>", "A\n\nB"),
+        ("<p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> hold", "Let x=1 hold"),
+        ("<p data-x=it's>Body</p><p title='a > b' id = \"x>y\">More", "Body\n\nMore"),
+        ("<p data-id=nav>A</p><video-player>B</video-player><video>C</video>", "A\n\nB"),
+        ("<p>A<script " + 'a="1" ' * 5000, "A"),
+    ],
+)
+def test_single_pages(page, text):
+    assert "\n\n".join(wrappers.main_blocks(wrappers.blocks(page), set())) == text
+
+
+def test_pages_of_an_empty_table(spark):
+    assert texts_of(spark, [("http://a.example/", "<p>A")] * 3) == {0: "A", 1: "A", 2: "A"}
+    assert wrappers.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_url_rules_and_templates(spark):
     urls = ["https://A.example.com/en/1?x", "http://www.example.com/en/2", "http://m.www.example.com/en", "ftp://b.net/es/3#y", "http://c.org", "none", None, "x://h.com?p/q", "http://É.org/a://b/c"]
     urls += [f"http://shop.net/fr/{i}" for i in range(30)] + [f"http://shop.org/fr/{i}" for i in range(30)] + [f"http://shop.org/de/{i}" for i in range(30)] + [f"http://shop.com/de/{i}" for i in range(30)]
