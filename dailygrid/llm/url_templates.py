@@ -88,6 +88,7 @@ def judged(pages: DataFrame, rules: Sequence[Rule], depth: int = DEPTH) -> DataF
     templates = saved(own.join(shared, "template").select("host", "template", purity.alias("blocked_share")), "template_shares")
     tree = tree.join(templates, ["host", "template"]).withColumn("section", F.get("segments", F.lit(0)))
     sections = tree.where("labelled > 0").groupBy("section").agg(F.sum("labelled").alias("section_labelled"), F.sum("blocked").alias("section_blocked"))
+    sections = saved(sections, "sections")  # stored, so Spark knows its size and needn't gather a common section in one task
     by_name = (F.col("section_blocked") + PRIOR_URLS * F.col("blocked_share")) / (F.col("section_labelled") + PRIOR_URLS)
     share = F.when(F.startswith("template", F.lit("/*")), F.coalesce(by_name, "blocked_share")).otherwise(F.col("blocked_share"))
     judged_paths = tree.join(sections, "section", "left").select("host", "segments", "deeper", "template", share.alias("blocked_share"))
