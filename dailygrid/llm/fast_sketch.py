@@ -24,6 +24,7 @@ from dailygrid.llm.blocks import by_unit, paired_blocks, pairs_within
 from dailygrid.llm.components import components, smallest_node
 from dailygrid.llm.shingles import mix, shingle_sets, sliced
 from dailygrid.llm.tables import saved
+from dailygrid.llm.worker_memory import forget
 
 COORDINATES, BAND_ROWS = 130, 5
 BLOCK_ROWS, MARKS = 256, 1 << 26
@@ -58,6 +59,7 @@ def _described(words: int, coordinates: int, band_rows: int):
     """Per document: size and fingerprint of its shingle set, its short sketch and its bands."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in sliced(batches, "text"):
             sets = shingle_sets(batch["text"], words)
             sizes = np.array([len(s) for s in sets])

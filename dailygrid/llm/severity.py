@@ -19,6 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from dailygrid.llm.letters import LETTERS
 from dailygrid.llm.shingles import sliced
+from dailygrid.llm.worker_memory import forget
 
 SAMPLE_DOCUMENTS, FEATURES, LEAST_DOCUMENTS, TURNS, SPARSITY = 10_000, 1 << 20, 5, 400, 2e-4
 
@@ -128,6 +129,7 @@ def severities(docs: DataFrame, model: SeverityModel, least: float = 0.3, carrie
     heavy = {int(i): float(model.weights[i]) for i in np.flatnonzero(model.weights)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         known: dict[str, float] = {}
         for batch in sliced(batches, "text", 1 << 21):
             sets = [set(LETTERS.findall(t.lower())) if t else set() for t in batch["text"].to_pylist()]

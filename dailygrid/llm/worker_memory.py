@@ -2,13 +2,20 @@
 
 Spark uses workers again for later stages. Whatever an earlier stage remembered is dropped as soon as
 another one remembers something, or forgets on purpose before work that needs the memory.
+
+Allocators keep what was freed. Between batches it goes back to the system, as idle workers share an
+executor's memory with the JVM.
 """
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
+
 _held: dict[Hashable, Any] = {}
 
 
@@ -21,3 +28,11 @@ def remembered(key: Hashable, make: Callable[[], Any]) -> Any:
 
 def forget() -> None:
     _held.clear()
+
+
+def give_back() -> None:
+    """Return freed memory to the system, where its allocators can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
