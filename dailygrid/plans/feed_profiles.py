@@ -69,20 +69,29 @@ def version_ties(sales: DataFrame) -> DataFrame:
     )
 
 
+def _marked_versions(sales: DataFrame) -> DataFrame:
+    """All rows, marking the first row of every natural key and of every distinct version of it.
+
+    The rows are sorted once by key and version, so copies lie side by side and no task has to hold
+    the rows that it has seen.
+    """
+    versions = Window.partitionBy(*KEY).orderBy(TS, "sales")
+    return sales.select(
+        *SALES_COLUMNS,
+        (F.row_number().over(versions) == 1).alias("_first_of_key"),
+        (F.row_number().over(versions) == F.rank().over(versions)).alias("_first_of_version"),
+    )
+
+
 def superseded_versions(sales: DataFrame) -> DataFrame:
     """Per order day: feed rows, natural keys, exact replays and superseded versions.
 
-    rows = natural_keys + replay_rows + superseded_rows.  Rows are dealt by
-    natural key once, which serves both distinct rows and keys; days follow.
+    rows = natural_keys + replay_rows + superseded_rows.
     """
-    distinct_rows = sales.repartition(*KEY).groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = distinct_rows.groupBy(*KEY).agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
-    )
-    per_day = per_key.groupBy("orderdate_utc").agg(
-        F.sum("_rows").alias("rows"),
-        F.count(F.lit(1)).alias("natural_keys"),
-        F.sum("_distinct").alias("_distinct"),
+    per_day = _marked_versions(sales).groupBy("orderdate_utc").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("_first_of_key").alias("natural_keys"),
+        F.count_if("_first_of_version").alias("_distinct"),
     )
     return per_day.select(
         "orderdate_utc",
@@ -95,15 +104,14 @@ def superseded_versions(sales: DataFrame) -> DataFrame:
 
 def key_version_history(sales: DataFrame) -> DataFrame:
     """Per sale with two or more distinct rows: versions, ingestion span, latest and change flag."""
-    distinct_rows = sales.select(*SALES_COLUMNS).repartition(*KEY).distinct()
-    per_key = distinct_rows.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("versions"),
+    per_key = _marked_versions(sales).groupBy(*KEY).agg(
+        F.count_if("_first_of_version").alias("versions"),
         F.min(TS).alias("first_ingested"),
         F.max(TS).alias("last_ingested"),
         F.max(_latest_struct()).alias("_latest"),
-        (
-            F.count_distinct("sales") + F.max(F.when(F.col("sales").isNull(), 1).otherwise(0))
-        ).alias("_quantities"),
+        # The extremes of a struct count NULL as a value.
+        F.min(F.struct("sales")).alias("_least"),
+        F.max(F.struct("sales")).alias("_greatest"),
     )
     return per_key.where("versions >= 2").select(
         *KEY,
@@ -111,7 +119,7 @@ def key_version_history(sales: DataFrame) -> DataFrame:
         "first_ingested",
         "last_ingested",
         F.col("_latest.sales").alias("latest_sales"),
-        (F.col("_quantities") >= 2).alias("quantity_changed"),
+        (~F.col("_least.sales").eqNullSafe(F.col("_greatest.sales"))).alias("quantity_changed"),
     )
 
 

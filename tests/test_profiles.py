@@ -1,10 +1,15 @@
-"""Approximate feed profiles against exact counts."""
+"""Feed profiles: approximate ones against exact counts, and version histories."""
+
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from dailygrid import tasks
+from dailygrid.plans import feed_profiles
 from dailygrid.plans.report import daily_quantities
+from dailygrid.schemas import SALES_SCHEMA
 from dailygrid.sources.tables import read_sales, table_path
+from tests.helpers import rows_of
 
 
 def test_approximate_distinct_counts_within_five_percent(spark, small_tables):
@@ -35,3 +40,18 @@ def test_quantiles_are_within_one_percent_of_rank(spark, small_tables):
             ranks = [i + 1 for i, v in enumerate(ordered) if v == got]
             exact_rank = -(-q * skus // 1)
             assert any(abs(rank - exact_rank) <= max(1, 0.01 * skus) for rank in ranks)
+
+
+def test_versions_are_told_apart_by_one_sort(spark, capsys):
+    day, noon, later = date(2025, 1, 1), datetime(2025, 1, 1, 12), datetime(2025, 1, 2)
+    rows = [(1, "a", 5, day, noon), (1, "a", 5, day, noon), (1, "a", None, day, noon), (1, "a", None, day, None), (1, "a", None, day, None)]
+    rows += [(2, "a", 3, day, noon), (2, "a", 3, day, later), (3, "a", None, day, None), (3, "a", None, day, None)]
+    sales = spark.createDataFrame(rows, SALES_SCHEMA)
+    history = feed_profiles.key_version_history(sales)
+    assert sorted(rows_of(history)) == [(1, "a", day, 3, noon, noon, 5, True), (2, "a", day, 2, noon, later, 3, False)]
+    assert rows_of(feed_profiles.superseded_versions(sales)) == [(day, 9, 3, 3, 3)]
+    capsys.readouterr()
+    history.explain()
+    plan = capsys.readouterr().out
+    # Hash tables would hold every row of a task, several times over.
+    assert plan.count("- Sort [") == 1 and "HashAggregate" not in plan
