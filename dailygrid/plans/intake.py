@@ -24,9 +24,9 @@ from dailygrid.plans.report import daily_revenue
 from dailygrid.schemas import DEFAULT_END, DEFAULT_START, PRODUCT_SCHEMA, SALES_SCHEMA
 from dailygrid.sources.csv import (
     REQUIRED,
+    complete_records,
     csv_headers,
     file_verdicts,
-    missing_columns,
     parse_errors,
     read_csv_by_header,
     read_typed_csv,
@@ -53,15 +53,6 @@ def drop_verdicts(
     )
 
 
-def complete_files(spark: SparkSession, paths: str | Sequence[str], kind: str) -> list[str]:
-    """Paths of the files whose header has every required column of ``kind``."""
-    headers = csv_headers(spark, paths)
-    complete = headers.join(
-        missing_columns(headers, REQUIRED[kind]), ["file_path", "source_file"], "left_anti"
-    )
-    return sorted(r["file_path"] for r in complete.select("file_path").collect())
-
-
 def accepted_paths(
     spark: SparkSession, paths: str | Sequence[str], kind: str, multi_line: Collection[str] = KINDS
 ) -> list[str]:
@@ -88,9 +79,8 @@ def drop_errors(
     """
     frames = []
     for kind, paths in drop.items():
-        complete = complete_files(spark, paths, kind)
-        raw = read_csv_by_header(spark, complete, REQUIRED[kind], with_path, kind in multi_line)
-        errors = parse_errors(raw, kind)
+        raw = complete_records(spark, csv_headers(spark, paths), kind, kind in multi_line)
+        errors = parse_errors(raw if with_path else raw.drop("file_path"), kind)
         frames.append(errors.withColumn("kind", F.lit(kind)) if with_path else errors)
     return _union(frames)
 

@@ -83,10 +83,11 @@ def list_files(spark: SparkSession, paths: Sequence[str], only_empty: bool = Fal
         fs = path.getFileSystem(conf)
         if not fs.exists(path):
             raise FileNotFoundError(f"{location}: no such file or folder")
-        statuses = fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]
-        for status in statuses:
+        for status in fs.listStatus(path):
+            if only_empty and status.getLen():
+                continue
             name = status.getPath().getName()
-            if status.isFile() and not name.startswith((".", "_")) and not (only_empty and status.getLen()):
+            if status.isFile() and not name.startswith((".", "_")):
                 found.append((fs.makeQualified(status.getPath()).toString(), name))
     return sorted(found)
 
@@ -188,6 +189,13 @@ def _read_layouts(
     return result
 
 
+def complete_records(spark: SparkSession, headers: DataFrame, kind: str, multi_line: bool = True) -> DataFrame:
+    """Raw records, with ``file_path``, of the files that have every required column of ``kind``."""
+    missing = missing_columns(headers, REQUIRED[kind])
+    complete = headers.join(missing, ["file_path", "source_file"], "left_anti")
+    return _read_layouts(spark, complete, REQUIRED[kind], multi_line)
+
+
 def read_csv_by_header(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -297,8 +305,7 @@ def file_verdicts(
     """
     required = REQUIRED[kind]
     headers = csv_headers(spark, paths)
-    complete = headers.join(missing_columns(headers, required), ["file_path", "source_file"], "left_anti")
-    raw = _read_layouts(spark, complete, required, multi_line)
+    raw = complete_records(spark, headers, kind, multi_line)
     per_file = typed_fields(raw, kind).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("records"), F.sum("_bad_values").alias("_values_bad")
     )

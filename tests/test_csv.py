@@ -8,7 +8,7 @@ import pytest
 
 from dailygrid.plans import intake
 from dailygrid.plans.intake import csv_report_job, drop_errors, drop_verdicts, load_tables, read_loaded
-from dailygrid.plans.publish import read_published
+from dailygrid.plans.publish import published_versions, read_published
 from dailygrid.schemas import SALES_COLUMNS
 from dailygrid.sources import csv
 from dailygrid.sources.csv import read_csv_by_header, read_products_csv, read_sales_csv
@@ -201,3 +201,20 @@ def test_streamed_verdicts_cover_empty_files_once(spark, folder):
         found = {r.source_file: r.accepted for r in streamed_verdicts(spark, folder + "/out").collect()}
         assert found == {"good.csv": True, "empty.csv": False}
     assert streamed_verdicts(spark, folder + "/out").count() == 2
+
+
+def test_many_small_drops_share_a_batch_and_are_judged_once(spark, folder):
+    landing, out = folder + "/landing", folder + "/out"
+    for n in range(12):  # Made-up drops; every third one has a bad quantity.
+        write(landing, f"{n}.csv", SALES_HEADER + f"7,O-{n},{'x' if n % 3 == 0 else n},2025-01-05,,web\n")
+    stream_drop_verdicts(spark, landing, "sales", out)
+    assert len(published_versions(spark, out + "/verdicts")) == 1
+    # As if the run had been stopped before its batch was committed.
+    for name in ("0", ".0.crc"):
+        os.remove(f"{out}/checkpoint/commits/{name}")
+    write(landing, "late.csv", SALES_HEADER + "7,O-1,1,2025-01-05,,web\n")
+    stream_drop_verdicts(spark, landing, "sales", out)
+    found = sorted((r.source_file, r.accepted) for r in streamed_verdicts(spark, out).collect())
+    assert found == sorted([(f"{n}.csv", n % 3 > 0) for n in range(12)] + [("late.csv", True)])
+    refused = spark.read.parquet(*[f"{out}/quarantine/{v}" for v in published_versions(spark, out + "/quarantine")])
+    assert sorted(r.source_file for r in refused.collect()) == ["0.csv", "3.csv", "6.csv", "9.csv"]
