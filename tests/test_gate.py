@@ -55,4 +55,4 @@ def test_catalog_table_takes_the_columns_of_a_new_query(spark):
     publish(spark.range(3), root, table="published_columns")
     publish(spark.range(2).selectExpr("id as n", "'x' as word"), root, table="published_columns")
     assert sorted(rows_of(spark.table("published_columns"))) == [(0, "x"), (1, "x")]
-    spark.sql("DROP TABLE published_columns")
+    spark.sql("DROP VIEW published_columns")
