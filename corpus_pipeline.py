@@ -3,11 +3,15 @@
 Each stage takes (spark, docs, tables_dir) and works on all that the one before it kept. Its result
 is written to the session's shared work folder and read again, so a lost executor repeats only tasks
 of the current stage.
+
+The stages lower the session's setting for rows in an Arrow batch. Whole texts are long, and the memory
+that their batches take outside the JVM's heap is not given back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +19,39 @@ from pyspark.sql import functions as F
 from dailygrid.llm import fast_sketch, jobs, language, mixing, severity
 from dailygrid.llm.tables import free_name, read, saved
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1_000
+# Executors still hold what earlier stages made them take, so packing has less memory than it would have alone.
+REMEMBERED_PARTS = 100_000
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """The stage, with at most BATCH_ROWS texts going to a Python worker at once."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+            spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
 
+@_in_small_batches
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; those without any letters go."""
     model = jobs.language_model(docs)
     return _where(docs, lambda rows, own: language.identify(rows, model, carried=own), F.col("lang_pred") != language.UNKNOWN)
 
 
+@_in_small_batches
 def civil(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that aren't toxic."""
     model = jobs.severity_model(spark, tables_dir)
     return _where(docs, lambda rows, own: severity.severities(rows, model, carried=own), ~F.col("toxic"))
 
 
+@_in_small_batches
 def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: five-word shingles, similarity of 0.8 or more.
 
@@ -42,6 +66,7 @@ def distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     return rows.join(kept, number, "left_semi").select(*docs.columns)
 
 
+@_in_small_batches
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The texts that a mix of the sources by weight takes; some are repeated, some cut."""
     rows, number = _numbered(docs)
@@ -50,9 +75,10 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return taken.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_in_small_batches
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pieces of the texts, with their places in training sequences."""
-    return jobs.packed(docs)
+    return jobs.packed(docs, remembered_parts=REMEMBERED_PARTS)
 
 
 STAGES = [

@@ -119,8 +119,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed(read(spark, tables_dir, "documents"))
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    pieces = packing.pack(docs, tokenizer_path(WORD_VOCABULARY))
+def packed(docs: DataFrame, **options: int) -> DataFrame:
+    """`options` are those of `packing.pack`."""
+    pieces = packing.pack(docs, tokenizer_path(WORD_VOCABULARY), **options)
     length = F.floor(F.octet_length("ids") / 4)
     return pieces.select("doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

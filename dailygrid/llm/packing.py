@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailygrid.llm.shingles import sliced
-from dailygrid.llm.tokens import text_tokenizer
+from dailygrid.llm.tokens import REMEMBERED, text_tokenizer
 
 LENGTH, END_ID = 2048, 1
 SENTENCE_PENALTY, INSIDE_PENALTY, INSIDE_STEP = 1, 6, 16
@@ -67,7 +67,14 @@ def candidate_cuts(ids: np.ndarray, ends: np.ndarray, sentence_ids: np.ndarray)
     return places, penalties[places]
 
 
-def pack(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int = END_ID, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
+def pack(
+    docs: DataFrame,
+    vocabulary: str,
+    length: int = LENGTH,
+    end_id: int = END_ID,
+    chunk_tokens: int = CHUNK_TOKENS,
+    remembered_parts: int = REMEMBERED,
+) -> DataFrame:
     """Pieces of documents with their place in a sequence; every token lies in exactly one piece.
 
     `docs` has `doc_id` and `text`; a null text counts as empty, and each text is followed by
@@ -75,11 +82,12 @@ def pack(docs: DataFrame, vocabulary: str, length: int = LENGTH, end_id: int = E
     unsigned little-endian 32-bit values), doc_tokens (of the whole document), sequence_id and
     offset (of the piece in its sequence). Rows without doc_id are packed like others. A partition
     leaves at most one sequence that isn't full. Sequence ids follow from the input's partitions,
-    so a task that runs again gives the same ones.
+    so a task that runs again gives the same ones. Workers that remember fewer parts of texts take
+    less memory and more time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = text_tokenizer(vocabulary)
+        tokenizer = text_tokenizer(vocabulary, remembered_parts)
         stops = np.array([i for i in map(tokenizer.whole.token_to_id, (".</w>", "!</w>", "?</w>", "...</w>")) if i is not None])
         end, number = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId() << 33
         held: list[tuple[int | None, bytes, int]] = []  # doc_id, ids, how many are packed

@@ -74,6 +74,6 @@ class TextTokenizer:
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-def text_tokenizer(path: str) -> TextTokenizer:
-    """The worker's tokenizer, with the parts it has seen."""
-    return remembered(("tokenizer", path), lambda: TextTokenizer(path))
+def text_tokenizer(path: str, parts: int = REMEMBERED) -> TextTokenizer:
+    """The worker's tokenizer, with the parts it has seen: `parts` recent ones and as many older ones."""
+    return remembered(("tokenizer", path, parts), lambda: TextTokenizer(path, parts))
