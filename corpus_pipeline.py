@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1_000
 # Executors still hold what earlier stages made them take, so packing has less memory than it would have alone.
 REMEMBERED_PARTS = 100_000
+FILE_BITS = 40  # a row's number has its file above so many bits, and its place in the file below
 
 
 def _in_small_batches(stage: Stage) -> Stage:
@@ -98,8 +100,25 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The rows with a number each, and its column; stored, so that every later read sees the same numbers."""
+    """The rows with a distinct number each, which every later read gives them again, and its column.
+
+    Rows of stored tables are numbered by their files and their places in them, so that no text is
+    copied. The list of files passes through Spark's driver. Any other rows are stored first.
+    """
     number = free_name("row_number", docs.columns)
+    file = free_name("file", [*docs.columns, number])
+    try:
+        place = docs.metadataColumn("_metadata")
+        placed = docs.select("*", place["file_path"].alias(file), place["row_index"].alias(number))
+    except AnalysisException:
+        placed = None
+    if placed is not None:
+        files = [row[0] for row in placed.select(file).distinct().orderBy(file).collect()]
+        first = free_name("first", placed.columns)
+        firsts = docs.sparkSession.createDataFrame([(name, i << FILE_BITS) for i, name in enumerate(files)], f"{file} string, {first} long")
+        rows = placed.join(F.broadcast(firsts), file).select(*docs.columns, (F.col(first) + F.col(number)).alias(number))
+        if rows.groupBy(number).agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+            return rows, number
     return saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
 
 

@@ -165,14 +165,15 @@ def mixed(
     parts = placed.where("size > 0").select("number", "row", "begin", "size", F.explode(F.sequence(F.floor(F.col("begin") / block_words), last)).alias("block"))
     low, high = F.greatest("begin", F.col("block") * block_words), F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block_words)
     parts = parts.select("number", "block", "row", (low - F.col("begin")).alias("start"), (high - low).alias("words"))
-    times = held.groupBy("number", "block").agg(F.count("*").alias("times"))
+    # Spark would guess the size of what shards draw by their number, and send all of it to every executor.
+    times = held.groupBy("number", "block").agg(F.count("*").alias("times")).hint("merge")
     spans = parts.join(times, ["number", "block"]).groupBy("row").agg(
         F.sum(F.col("words") * F.col("times")).alias("taken"), F.sort_array(F.collect_list(F.struct("start", "words", "times"))).alias("spans")
     )
     documents = placed.join(spans, "row", "left").select(
         "row", "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "spans"
     )
-    return documents, held.join(parts, ["number", "block"]).select("shard", "slot", "row", "start", "words")
+    return documents, held.hint("merge").join(parts, ["number", "block"]).select("shard", "slot", "row", "start", "words")
 
 
 def taken_texts(docs: DataFrame, documents: DataFrame, number: str | None = None) -> DataFrame:
@@ -208,4 +209,4 @@ def taken_texts(docs: DataFrame, documents: DataFrame, number: str | None = None
 
     key = number or "doc_id"
     chosen = documents.where("taken > 0").select(F.col("row" if number else "doc_id").alias(key), F.col("spans").alias(spans_name))
-    return docs.join(chosen, key).select(*columns, spans_name).mapInArrow(cut, docs.schema)
+    return docs.join(chosen.hint("merge"), key).select(*columns, spans_name).mapInArrow(cut, docs.schema)
